@@ -21,7 +21,9 @@ removed in the same stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import ntz_micros, seconds_between
@@ -48,55 +50,64 @@ def keyed_hits(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("clear_names").isNotNull() & F.col("datetime").isNotNull())
 
 
-def _bucketed(hits: DataFrame, bucket_seconds: int, dedupe_key: str | None) -> DataFrame:
+def _gap_us(gap_seconds: float | Column) -> Column:
+    """The gap threshold in whole microseconds, as a column."""
+    if isinstance(gap_seconds, Column):
+        return F.round(gap_seconds * F.lit(_US)).cast("long")
+    return F.lit(int(round(gap_seconds * _US)))
+
+
+def _bucketed(hits: DataFrame, bucket_seconds: int, dedupe_key: str | None,
+              keys: Sequence[str] = KEYS, carry: Sequence[str] = ()) -> DataFrame:
     t = ntz_micros("datetime")
+    cols = (["line_id"] if dedupe_key else []) + [*keys, "datetime", *carry]
     staged = (
-        hits.select("line_id", *KEYS, "datetime")
+        hits.select(*dict.fromkeys(cols))
         .withColumn("_t", t)
         .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_seconds * _US)).cast("long"))
-        .repartition(*KEYS, "_bucket")
+        .repartition(*keys, "_bucket")
     )
     if dedupe_key:
         # Copies of a line have the same key and bucket, so this needs no
         # further shuffle.
-        staged = staged.dropDuplicates([*KEYS, "_bucket", dedupe_key])
+        staged = staged.dropDuplicates([*keys, "_bucket", dedupe_key])
     return staged
 
 
-def _local(staged: DataFrame, gap_seconds: float) -> DataFrame:
+def _local(staged: DataFrame, gap_seconds: float | Column, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per (key, bucket): the previous time, a local break flag and a local piece index."""
-    w = Window.partitionBy(*KEYS, "_bucket").orderBy("_t")
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_t")
     prev = F.lag("_t").over(w)
     out = staged.withColumn("_prev", prev)
-    brk = F.coalesce((F.col("_t") - F.col("_prev")) > F.lit(int(gap_seconds * _US)), F.lit(False))
+    brk = F.coalesce((F.col("_t") - F.col("_prev")) > _gap_us(gap_seconds), F.lit(False))
     out = out.withColumn("_brk", brk.cast("long"))
     # The default frame with an ordering is RANGE ... CURRENT ROW, so tied
     # times share the running count.
     return out.withColumn("_piece", F.sum("_brk").over(w))
 
 
-def _offsets(pieces: DataFrame, gap_seconds: float) -> DataFrame:
+def _offsets(pieces: DataFrame, gap_seconds: float | Column, keys: Sequence[str] = KEYS) -> DataFrame:
     """Per (key, bucket): the id of its first piece and the previous bucket's last time."""
-    buckets = pieces.groupBy(*KEYS, "_bucket").agg(
+    buckets = pieces.groupBy(*keys, "_bucket").agg(
         F.min("_p_first").alias("_b_first"),
         F.max("_p_last").alias("_b_last"),
         F.max("_piece").alias("_b_inside"),
     )
-    wk = Window.partitionBy(*KEYS).orderBy("_bucket")
+    wk = Window.partitionBy(*keys).orderBy("_bucket")
     prev_last = F.lag("_b_last").over(wk)
-    starts = F.coalesce((F.col("_b_first") - F.col("_prev_last")) > F.lit(int(gap_seconds * _US)),
+    starts = F.coalesce((F.col("_b_first") - F.col("_prev_last")) > _gap_us(gap_seconds),
                         F.lit(False)).cast("long")
-    running = Window.partitionBy(*KEYS).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     return (
         buckets.withColumn("_prev_last", prev_last)
         .withColumn("_b_breaks", F.col("_b_inside") + starts)
         .withColumn("_base", F.sum("_b_breaks").over(running) - F.col("_b_inside"))
-        .select(*KEYS, "_bucket", "_base", "_prev_last")
+        .select(*keys, "_bucket", "_base", "_prev_last")
     )
 
 
-def _pieces(local: DataFrame) -> DataFrame:
-    return local.groupBy(*KEYS, "_bucket", "_piece").agg(
+def _pieces(local: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    return local.groupBy(*keys, "_bucket", "_piece").agg(
         F.min("_t").alias("_p_first"),
         F.max("_t").alias("_p_last"),
         F.min("datetime").alias("_p_start"),
@@ -119,11 +130,10 @@ def tagged_hits(hits: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     time_diff = (F.col("_t") - prev) / F.lit(float(_US))
     first_in_bucket = F.col("_prev").isNull()
-    bucket_start = F.coalesce((F.col("_t") - F.col("_prev_last")) > F.lit(int(gap_seconds * _US)),
-                              F.lit(False))
+    bucket_start = F.coalesce((F.col("_t") - F.col("_prev_last")) > _gap_us(gap_seconds), F.lit(False))
     new_session = F.when(first_in_bucket, bucket_start).otherwise(F.col("_brk") == 1)
     return joined.select(
-        "line_id", *KEYS, "datetime",
+        *KEYS, "datetime",
         time_diff.alias("time_diff"),
         new_session.alias("new_session"),
         (F.col("_base") + F.col("_piece")).alias("session_id"),
@@ -145,20 +155,24 @@ def session_ids(hits: DataFrame, **kw) -> DataFrame:
     return tagged_hits(hits, **kw).select(*KEYS, "datetime", "session_id")
 
 
-def aggregate_sessions(hits: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, dedupe_key: str | None = None) -> DataFrame:
+def aggregate_sessions(hits: DataFrame, gap_seconds: float | Column = DEFAULT_GAP_SECONDS,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, dedupe_key: str | None = None,
+                       keys: Sequence[str] = KEYS) -> DataFrame:
     """Every session of the keyed hits: first hit, last hit and hit count.
 
     Short sessions are included. Pass ``dedupe_key='line_id'`` to remove
-    replayed copies of a line inside the session shuffle.
+    replayed copies of a line inside the session shuffle. ``keys`` may add
+    columns in front of the user and destination, and ``gap_seconds`` may be
+    a column, for example to sessionize several thresholds in one pass.
     """
-    staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key)
-    pieces = _pieces(_local(staged, gap_seconds))
-    offsets = _offsets(pieces, gap_seconds)
-    numbered = pieces.join(offsets.drop("_prev_last"), [*KEYS, "_bucket"], "inner").withColumn(
+    keys = tuple(keys)
+    staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key, keys)
+    pieces = _pieces(_local(staged, gap_seconds, keys), keys)
+    offsets = _offsets(pieces, gap_seconds, keys)
+    numbered = pieces.join(offsets.drop("_prev_last"), [*keys, "_bucket"], "inner").withColumn(
         "session_id", F.col("_base") + F.col("_piece")
     )
-    return numbered.groupBy(*KEYS, "session_id").agg(
+    return numbered.groupBy(*keys, "session_id").agg(
         F.min("_p_start").alias("session_start"),
         F.max("_p_end").alias("session_end"),
         F.sum("_p_n").alias("requests"),
