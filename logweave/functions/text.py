@@ -22,6 +22,13 @@ WHITESPACE_CLASS = (
 # A maximal run of characters outside the class above.
 WORD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 
+# The same white-space characters as a plain string, for ``translate``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Leading or trailing white space.
 EDGE_SPACE_PATTERN = "^[" + WHITESPACE_CLASS + "]+|[" + WHITESPACE_CLASS + "]+$"
 
@@ -35,9 +42,13 @@ def words(col: Column | str) -> Column:
     """Split a string into its maximal runs of non-white-space characters.
 
     An empty or all-space string gives an empty array; NULL stays NULL.
-    Tokens keep case, punctuation and non-ASCII characters.
+    Tokens keep case, punctuation and non-ASCII characters. Every white-space
+    character is first mapped to a plain space with ``translate``, so the
+    split needs no regular expression; the empty strings between adjacent
+    spaces are then removed.
     """
-    return F.regexp_extract_all(as_column(col), F.lit(WORD_PATTERN), 0)
+    spaced = F.translate(as_column(col), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def strip_space(col: Column | str) -> Column:

@@ -7,16 +7,17 @@ counts the starts before a hit, from 0 per key, so hits at one time share an
 id. Sessions are summarized by first hit, last hit and hit count, and sessions
 shorter than one second are dropped afterwards, which leaves holes in the ids.
 
-Hot keys are never gathered into one task. Hits are first grouped by key
-*and* a time bucket (``bucket_seconds``), where gaps, local breaks and session
-pieces are computed with window functions. One small row per non-empty
-(key, bucket) then carries the bucket's first and last time and its number of
-internal breaks; a running sum over those rows per key gives each bucket's
-offset and tells whether its first piece continues the previous bucket's last
-piece. Joining the offsets back yields exact global ids, and pieces are merged
-into sessions with an ordinary aggregation. The full data is shuffled once,
-on (key, bucket); replayed copies of a line share that partition, so they are
-removed in the same stage.
+Hot keys are never gathered into one task. Hits are shuffled once, on the key
+*and* a time bucket (``bucket_seconds``); inside a (key, bucket) partition a
+window finds the breaks and cuts the hits into *pieces*, maximal runs with no
+inner gap over the threshold, each reduced to its first time, last time and
+hit count. A piece never spans buckets, and a bucket of ``bucket_seconds``
+holds at most ``bucket_seconds / gap_seconds + 1`` pieces, so the pieces of a
+key are bounded by its time span, not by its number of hits. A second, small
+window over the pieces of each key then decides which pieces start a session
+(the gap to the previous piece exceeds the threshold) and numbers them with a
+running count, and pieces are merged into sessions. Replayed copies of a line
+share a key and bucket, so they are removed in the same partition.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import ntz_micros, seconds_between
+from logweave.sources.workspace import checkpoint_root
 
 KEYS = ("email", "clear_names")
 DEFAULT_GAP_SECONDS = 15
@@ -86,26 +88,6 @@ def _local(staged: DataFrame, gap_seconds: float | Column, keys: Sequence[str] =
     return out.withColumn("_piece", F.sum("_brk").over(w))
 
 
-def _offsets(pieces: DataFrame, gap_seconds: float | Column, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Per (key, bucket): the id of its first piece and the previous bucket's last time."""
-    buckets = pieces.groupBy(*keys, "_bucket").agg(
-        F.min("_p_first").alias("_b_first"),
-        F.max("_p_last").alias("_b_last"),
-        F.max("_piece").alias("_b_inside"),
-    )
-    wk = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_last = F.lag("_b_last").over(wk)
-    starts = F.coalesce((F.col("_b_first") - F.col("_prev_last")) > _gap_us(gap_seconds),
-                        F.lit(False)).cast("long")
-    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        buckets.withColumn("_prev_last", prev_last)
-        .withColumn("_b_breaks", F.col("_b_inside") + starts)
-        .withColumn("_base", F.sum("_b_breaks").over(running) - F.col("_b_inside"))
-        .select(*keys, "_bucket", "_base", "_prev_last")
-    )
-
-
 def _pieces(local: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return local.groupBy(*keys, "_bucket", "_piece").agg(
         F.min("_t").alias("_p_first"),
@@ -116,27 +98,41 @@ def _pieces(local: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
+def _piece_ids(pieces: DataFrame, gap_seconds: float | Column, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Pieces with ``session_id`` and ``_prev_last``, the last time of the key's previous piece.
+
+    Pieces of one key never overlap, so ordering by first time is total.
+    """
+    w = Window.partitionBy(*keys).orderBy("_p_first")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    prev_last = F.lag("_p_last").over(w)
+    with_prev = pieces.withColumn("_prev_last", prev_last)
+    brk = F.coalesce((F.col("_p_first") - F.col("_prev_last")) > _gap_us(gap_seconds), F.lit(False))
+    return with_prev.withColumn("session_id", F.sum(brk.cast("long")).over(running))
+
+
 def tagged_hits(hits: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, dedupe_key: str | None = None) -> DataFrame:
     """Keyed hits with ``time_diff``, ``new_session`` and ``session_id``.
 
     ``time_diff`` is the seconds since the key's previous hit (NULL for its
-    first); with tied times one hit gets the gap and the others 0.
+    first); with tied times one hit gets the gap and the others 0. The
+    per-hit rows are checkpointed, because they are read twice: once to
+    number the pieces and once to carry the numbers back to the hits.
     """
+    checkpoint_root(hits.sparkSession)
     staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key)
-    local = _local(staged, gap_seconds)
-    offsets = _offsets(_pieces(local), gap_seconds)
-    joined = local.join(offsets, [*KEYS, "_bucket"], "inner")
+    local = _local(staged, gap_seconds).checkpoint()
+    ids = _piece_ids(_pieces(local), gap_seconds).select(*KEYS, "_bucket", "_piece", "_prev_last", "session_id")
+    joined = local.join(ids, [*KEYS, "_bucket", "_piece"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     time_diff = (F.col("_t") - prev) / F.lit(float(_US))
-    first_in_bucket = F.col("_prev").isNull()
-    bucket_start = F.coalesce((F.col("_t") - F.col("_prev_last")) > _gap_us(gap_seconds), F.lit(False))
-    new_session = F.when(first_in_bucket, bucket_start).otherwise(F.col("_brk") == 1)
+    new_session = F.coalesce((F.col("_t") - prev) > _gap_us(gap_seconds), F.lit(False))
     return joined.select(
         *KEYS, "datetime",
         time_diff.alias("time_diff"),
         new_session.alias("new_session"),
-        (F.col("_base") + F.col("_piece")).alias("session_id"),
+        "session_id",
     )
 
 
@@ -167,12 +163,8 @@ def aggregate_sessions(hits: DataFrame, gap_seconds: float | Column = DEFAULT_GA
     """
     keys = tuple(keys)
     staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key, keys)
-    pieces = _pieces(_local(staged, gap_seconds, keys), keys)
-    offsets = _offsets(pieces, gap_seconds, keys)
-    numbered = pieces.join(offsets.drop("_prev_last"), [*keys, "_bucket"], "inner").withColumn(
-        "session_id", F.col("_base") + F.col("_piece")
-    )
-    return numbered.groupBy(*keys, "session_id").agg(
+    pieces = _piece_ids(_pieces(_local(staged, gap_seconds, keys), keys), gap_seconds, keys)
+    return pieces.groupBy(*keys, "session_id").agg(
         F.min("_p_start").alias("session_start"),
         F.max("_p_end").alias("session_end"),
         F.sum("_p_n").alias("requests"),

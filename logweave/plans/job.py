@@ -15,41 +15,69 @@ Inputs are DataFrames, so each step can be tested and reused on its own:
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.functions.noise import NOISE_WORDS
 from logweave.operators import clean, enrich, parse, sessions
 from logweave.operators.domains import rule_depth
-from logweave.sources import ip_cache, rule_files, tables
+from logweave.sources import ip_cache, rule_files, tables, workspace
 
 
-@dataclass
 class JobInputs:
-    """The tables one run reads."""
+    """The tables one run reads.
 
-    log: DataFrame
-    cache: DataFrame
-    lookup: DataFrame
-    blocklist: DataFrame
-    rules: DataFrame
-    store: DataFrame
+    Built from DataFrames, or lazily from a folder of stored tables with
+    :meth:`from_folder`. The small dimensions (cache, blocklist, suffix
+    rules) are checkpointed when first used, so every join that probes them
+    reads a materialized table instead of recomputing it.
+    """
+
+    def __init__(self, log: DataFrame, cache: DataFrame, lookup: DataFrame, blocklist: DataFrame,
+                 rules: DataFrame, store: DataFrame):
+        self._tables = dict(log=log, cache=cache, lookup=lookup, blocklist=blocklist, rules=rules, store=store)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "JobInputs":
         """Read a folder of stored tables (see :mod:`logweave.sources.tables`)."""
-        def read(name: str) -> DataFrame:
-            return tables.read_table(spark, folder, name)
-
-        return cls(
-            log=read("proxy_log"),
-            cache=ip_cache.cache_from_documents(read("ip_cache_doc")),
-            lookup=read("ip_lookup"),
-            blocklist=rule_files.read_blocklist(read("noise_lines")),
-            rules=rule_files.suffix_rules(read("suffix_lines")),
-            store=read("session_store"),
-        )
+        inputs = cls.__new__(cls)
+        inputs._tables = {}
+        inputs._spark = spark
+        inputs._folder = folder
+        return inputs
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self._load(name)
+        return self._tables[name]
+
+    def _load(self, name: str) -> DataFrame:
+        spark, folder = self._spark, self._folder
+
+        def read(table: str) -> DataFrame:
+            return tables.read_table(spark, folder, table)
+
+        if name == "log":
+            return tables.proxy_log(spark, folder)
+        if name == "lookup":
+            return read("ip_lookup")
+        if name == "store":
+            return read("session_store")
+        workspace.checkpoint_root(spark)
+        if name == "cache":
+            return ip_cache.cache_from_documents(read("ip_cache_doc")).checkpoint()
+        if name == "blocklist":
+            return rule_files.read_blocklist(read("noise_lines")).checkpoint()
+        if name == "rules":
+            return rule_files.suffix_rules(read("suffix_lines")).checkpoint()
+        raise KeyError(name)
+
+    log = property(lambda self: self._get("log"))
+    cache = property(lambda self: self._get("cache"))
+    lookup = property(lambda self: self._get("lookup"))
+    blocklist = property(lambda self: self._get("blocklist"))
+    rules = property(lambda self: self._get("rules"))
+    store = property(lambda self: self._get("store"))
 
 
 def parsed_lines(log: DataFrame, keep: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:

@@ -24,8 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores when its scan yields fewer partitions than cores.
+
+    A large log arrives in many files and row groups and is left as it is;
+    a log stored in a single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def proxy_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "proxy_log")
+    return spread(read_table(spark, folder, "proxy_log"))
 
 
 def session_store(spark: SparkSession, folder: str) -> DataFrame:
