@@ -27,8 +27,14 @@ def duplicate_loads(store: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") > 1)
 
 
+# Stored column types, so every day partition has the same schema.
+_TYPES = {"session_id": "bigint", "requests": "bigint", "session_time": "double"}
+
+
 def with_day(sessions: DataFrame) -> DataFrame:
-    return sessions.select(*SESSION_TIME_COLUMNS, F.to_date("session_start").alias("day"))
+    """Sessions in the stored column types, with ``day``, the date of ``session_start``."""
+    cols = [F.col(c).cast(_TYPES[c]).alias(c) if c in _TYPES else F.col(c) for c in SESSION_TIME_COLUMNS]
+    return sessions.select(*cols, F.to_date("session_start").alias("day"))
 
 
 # Files written per day: a day's sessions are spread over this many tasks, so
