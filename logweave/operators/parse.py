@@ -75,7 +75,7 @@ def parse_fields(tokenized: DataFrame) -> DataFrame:
         "protocol": F.get(dst, 0),
         "domain": F.get(dst, 1),
         "port": F.get(dst, 2),
-        "email": F.element_at(t, -1),
+        "email": F.try_element_at(t, F.lit(-1)),
     }
     out = tokenized.select("*", *[c.alias(n) for n, c in fields.items()])
     out = out.withColumn("datetime", event_time("date", "time"))
