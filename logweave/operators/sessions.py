@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.times import ntz_micros, seconds_between
-from logweave.sources.workspace import checkpoint_root
+from logweave.sources.workspace import materialize
 
 KEYS = ("email", "clear_names")
 DEFAULT_GAP_SECONDS = 15
@@ -117,12 +117,11 @@ def tagged_hits(hits: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
 
     ``time_diff`` is the seconds since the key's previous hit (NULL for its
     first); with tied times one hit gets the gap and the others 0. The
-    per-hit rows are checkpointed, because they are read twice: once to
+    per-hit rows are written once, because they are read twice: once to
     number the pieces and once to carry the numbers back to the hits.
     """
-    checkpoint_root(hits.sparkSession)
     staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key)
-    local = _local(staged, gap_seconds).checkpoint()
+    local = materialize(_local(staged, gap_seconds), "tagged-hits")
     ids = _piece_ids(_pieces(local), gap_seconds).select(*KEYS, "_bucket", "_piece", "_prev_last", "session_id")
     joined = local.join(ids, [*KEYS, "_bucket", "_piece"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.operators import sessions
+from logweave.operators import clean, enrich, sessions
+from logweave.operators.lookup import lookup_side
 from logweave.operators.sessions import SESSION_COLUMNS, SESSION_TIME_COLUMNS
 from logweave.plans import sql_chain as S
 from logweave.plans.run import LogRun
@@ -101,7 +102,7 @@ def ordered_sessions(spark: SparkSession, folder: str) -> DataFrame:
     comes from ``monotonically_increasing_id``, which follows the sorted
     order; the offset of each partition is the running sum of the partition
     sizes, a table with one row per partition. The sorted table is
-    checkpointed first so both uses see the same partitions.
+    written first so both uses see the same partitions.
     """
     workspace.checkpoint_root(spark)
     kept = LogRun(spark, folder).kept
@@ -110,8 +111,8 @@ def ordered_sessions(spark: SparkSession, folder: str) -> DataFrame:
         kept.repartitionByRange(*order).sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
-        .checkpoint()
     )
+    ranked = workspace.materialize(ranked, "ordered-sessions")
     local = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + F.lit(1)
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -189,26 +190,46 @@ SESSION_GAP_SWEEP_SQL = _sweep_sql()
 
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of counts from raw lines to kept sessions, with the stored cache."""
+    """One row of counts from raw lines to kept sessions, with the stored cache.
+
+    Every accepted line is classified once, in one pass over the log: hit or
+    quarantined, removed by a noise word or by the blocklist, keyed or not.
+    The classification is checkpointed, the counts come from it, and the
+    sessions are built from its blocklist-cleaned rows, so the log is read
+    twice in all (once more for the distinct line ids).
+    """
+    workspace.checkpoint_root(spark)
     run = LogRun(spark, folder)
     lines = run.inputs.log.agg(F.countDistinct("line_id").alias("lines"))
-    parsed = run.parsed.agg(
-        F.count(F.lit(1)).alias("accepted"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("hits"),
+    named = enrich.name_destinations(run.parsed, run.cache)
+    normalized = clean.normalize_names(named, run.rules, run.keywords, run.depth)
+    side = lookup_side(run.inputs.blocklist.select(F.col("name").alias("_b"), F.lit(True).alias("_listed")))
+    marked = normalized.join(side, F.col("clear_names") == F.col("_b"), "left")
+    hit = F.col("reason").isNull()
+    after_keywords = hit & ~run.noisy("clear_names")
+    after_blocklist = after_keywords & ~F.coalesce(F.col("_listed"), F.lit(False))
+    flags = marked.select(
+        "line_id", "email", "clear_names", "datetime", hit.alias("_hit"),
+        after_keywords.alias("_kw"), after_blocklist.alias("_bl"),
     )
-    kw = run.after_keywords.agg(F.count(F.lit(1)).alias("after_keywords"))
-    bl = run.after_blocklist.agg(
-        F.count(F.lit(1)).alias("after_blocklist"),
-        F.count("clear_names").alias("keyed"),
+    flags = workspace.materialize(flags, "funnel-lines")
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count(F.when(~F.col("_hit"), 1)).alias("quarantined"),
+        F.count(F.when(F.col("_hit"), 1)).alias("hits"),
+        F.count(F.when(F.col("_kw"), 1)).alias("after_keywords"),
+        F.count(F.when(F.col("_bl"), 1)).alias("after_blocklist"),
+        F.count(F.when(F.col("_bl") & F.col("clear_names").isNotNull(), 1)).alias("keyed"),
     )
-    all_sessions = run.all_sessions.agg(F.count(F.lit(1)).alias("sessions"))
-    kept = run.kept.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.countDistinct("email").alias("users"),
-        F.countDistinct("clear_names").alias("names"),
+    all_sessions = workspace.materialize(
+        sessions.session_duration(sessions.aggregate_sessions(flags.where("_bl"))), "funnel-sessions")
+    kept = sessions.filter_sessions(all_sessions)
+    return _one_row(
+        lines, counts,
+        all_sessions.agg(F.count(F.lit(1)).alias("sessions")),
+        kept.agg(F.count(F.lit(1)).alias("kept"), F.countDistinct("email").alias("users"),
+                 F.countDistinct("clear_names").alias("names")),
     )
-    return _one_row(lines, parsed, kw, bl, all_sessions, kept)
 
 
 STAGE_FUNNEL_SQL = S.with_chain("""
@@ -246,7 +267,8 @@ def approx_heavy_destinations(spark: SparkSession, folder: str, share: float = 0
     """
     workspace.checkpoint_root(spark)
     keyed = LogRun(spark, folder).keyed
-    counts = keyed.groupBy("clear_names").agg(F.count(F.lit(1)).alias("hits_estimate")).checkpoint()
+    counts = workspace.materialize(
+        keyed.groupBy("clear_names").agg(F.count(F.lit(1)).alias("hits_estimate")), "name-counts")
     total = counts.agg(F.sum("hits_estimate")).first()[0] or 0
     return counts.where(F.col("hits_estimate") > F.lit(float(share) * total))
 

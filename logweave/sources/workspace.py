@@ -37,3 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder for one run's outputs."""
     return os.path.join(checkpoint_root(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in a new run folder and return the table read back.
+
+    This cuts the lineage: later steps read the written files, so a lost
+    executor never makes Spark recompute the plan behind them.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
