@@ -31,8 +31,13 @@ def rule_depth(rules: DataFrame) -> int:
     return int(depth or 0)
 
 
+def _stripped(host: Column) -> Column:
+    """The host without trailing dots."""
+    return F.regexp_replace(host, "\\.+$", "")
+
+
 def _labels(host: Column) -> Column:
-    return F.split(F.regexp_replace(host, "\\.+$", ""), "\\.", -1)
+    return F.split(_stripped(host), "\\.", -1)
 
 
 def with_registrable(df: DataFrame, column: str, rules: DataFrame, out: str = "registrable",
@@ -42,7 +47,9 @@ def with_registrable(df: DataFrame, column: str, rules: DataFrame, out: str = "r
         depth = rule_depth(rules)
     side = lookup_side(rules.select("suffix", "is_rule", "is_wildcard", "is_exception"), MAX_BROADCAST_RULES)
     labels = _labels(as_column(column))
-    lowered = F.transform(labels, lambda x: F.lower(x))
+    # Lower-casing the whole host and splitting it gives the lower-cased
+    # labels without a per-element lambda, which would leave generated code.
+    lowered = F.split(F.lower(_stripped(as_column(column))), "\\.", -1)
     cur = df.withColumn("_labels", labels).withColumn("_n", F.size("_labels"))
     cur = cur.withColumn("_low", lowered)
     exception_len, match_len = [], []
