@@ -81,13 +81,15 @@ def top_destinations_per_user(sessions: DataFrame, k: int = 10) -> DataFrame:
 
 def new_destinations(sessions: DataFrame, store: DataFrame) -> DataFrame:
     """(user, destination) pairs of ``sessions`` that no store row has, with first visit and totals."""
-    seen = store.select("email", "clear_names").distinct()
-    fresh = sessions.join(seen, ["email", "clear_names"], "left_anti")
-    return fresh.groupBy("email", "clear_names").agg(
+    pairs = sessions.groupBy("email", "clear_names").agg(
         F.min("session_start").alias("first_start"),
         F.count(F.lit(1)).alias("sessions"),
         F.sum("requests").alias("requests"),
     )
+    seen = store.select("email", "clear_names").distinct()
+    # Both sides hold one row per pair before the join, so a busy pair is
+    # reduced by partial aggregation instead of landing whole in one task.
+    return pairs.join(seen, ["email", "clear_names"], "left_anti")
 
 
 def session_length_histogram(sessions: DataFrame, bands: Sequence[int] = LENGTH_BANDS) -> DataFrame:
