@@ -89,3 +89,15 @@ def test_merge_into_store_is_idempotent(spark):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     assert once.where("email = 'NA'").first().requests == 7
     assert once.count() == len(SESSIONS)
+
+
+def test_log_files_round_trip(spark):
+    from logweave.sources import log_files
+
+    # Made-up log lines: a CRLF ending, a CR inside, an empty line and non-ASCII text.
+    rows = [(1, "node-01", "a b c\r"), (2, "node-01", ""), (3, "node-02", "x\ry"), (4, "node-02", "ü ed.каво\r\r")]
+    df = spark.createDataFrame(rows, "line_id long, node string, value string")
+    path = new_dir()
+    log_files.write_log(df, path)
+    back = sorted(map(tuple, log_files.read_log(spark, path).collect()))
+    assert back == sorted([("node-01", "a b c"), ("node-01", ""), ("node-02", "x\ry"), ("node-02", "ü ed.каво\r")])
