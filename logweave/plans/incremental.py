@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,10 +85,13 @@ def kept_sessions(state: DataFrame, min_seconds: float = 1.0) -> DataFrame:
     return sessions.filter_sessions(timed, min_seconds).select(*sessions.SESSION_TIME_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _written(spark: SparkSession, path: str) -> bool:
+    """True when a complete Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_state(spark: SparkSession, path: str | None) -> DataFrame:
@@ -104,7 +108,7 @@ def run_increment(spark: SparkSession, lines: DataFrame, inputs: JobInputs, stat
     already exists the run is skipped and its path returned.
     """
     target = os.path.join(state_root, f"run={label}")
-    if _exists(spark, os.path.join(target, "_SUCCESS")):
+    if _written(spark, target):
         return target
     pieces = new_pieces(keyed_hits_of(lines, inputs))
     merge_sessions(read_state(spark, previous), pieces).write.parquet(target)

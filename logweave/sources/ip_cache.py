@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -32,11 +33,10 @@ def cache_from_documents(docs: DataFrame, body: str = "body") -> DataFrame:
 
 def read_ip_cache(spark: SparkSession, path: str) -> DataFrame:
     """Load a cache document written as a JSON object file; a missing path is an empty cache."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        docs = spark.read.text(path, wholetext=True)
+    except AnalysisException:
         return empty_cache(spark)
-    docs = spark.read.text(path, wholetext=True)
     return cache_from_documents(docs, "value")
 
 
