@@ -16,15 +16,23 @@ never split one, so a run
 4. saves the untouched sessions and the merged ones as the next state
    version, next to the previous one, which is never changed.
 
+A version is written to a new attempt folder and only then recorded in the
+state's commit log, a Parquet table of ``label, path, committed_at`` with one
+small file per commit. A run that dies before its commit leaves an attempt
+that nothing points to; a rerun writes a fresh attempt beside it, so a crash
+never blocks the next run and no folder is ever replaced or removed.
+
 The kept sessions are the state's sessions of at least ``min_seconds``;
 ``session_id`` is the position of a session among all sessions of its key,
-because every session after the first starts with a break. A run whose state
-version already exists does nothing, so repeating a finished run is a no-op.
+because every session after the first starts with a break. A run whose label
+is already committed does nothing, so repeating a finished run is a no-op.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -85,13 +93,25 @@ def kept_sessions(state: DataFrame, min_seconds: float = 1.0) -> DataFrame:
     return sessions.filter_sessions(timed, min_seconds).select(*sessions.SESSION_TIME_COLUMNS)
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """True when a complete Parquet table exists at ``path``."""
+def _commit_log(state_root: str) -> str:
+    return os.path.join(state_root, "commits")
+
+
+def committed_version(spark: SparkSession, state_root: str, label: str) -> str | None:
+    """The path of the first committed version of ``label``, or None if no run committed it."""
     try:
-        spark.read.parquet(path).schema
+        log = spark.read.parquet(_commit_log(state_root))
     except AnalysisException:
-        return False
-    return True
+        return None
+    first = log.where(F.col("label") == label).orderBy("committed_at", "path").select("path").limit(1).collect()
+    return first[0]["path"] if first else None
+
+
+def commit_version(spark: SparkSession, state_root: str, label: str, path: str) -> None:
+    """Record ``path`` as the version of ``label``: one appended row, visible only once its write commits."""
+    row = [(label, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, "label STRING, path STRING, committed_at TIMESTAMP_NTZ") \
+        .coalesce(1).write.mode("append").parquet(_commit_log(state_root))
 
 
 def read_state(spark: SparkSession, path: str | None) -> DataFrame:
@@ -104,12 +124,15 @@ def run_increment(spark: SparkSession, lines: DataFrame, inputs: JobInputs, stat
                   label: str, previous: str | None) -> str:
     """Apply one run's new lines to the state version ``previous``; return the new version's path.
 
-    The new version is written below ``state_root`` under ``label``; if it
-    already exists the run is skipped and its path returned.
+    The new version is written to a new attempt folder below ``state_root``
+    and committed under ``label``; if ``label`` is already committed the run
+    is skipped and the committed path returned.
     """
-    target = os.path.join(state_root, f"run={label}")
-    if _written(spark, target):
-        return target
+    done = committed_version(spark, state_root, label)
+    if done is not None:
+        return done
+    target = os.path.join(state_root, "versions", f"run={label}", f"attempt={uuid.uuid4().hex[:12]}")
     pieces = new_pieces(keyed_hits_of(lines, inputs))
     merge_sessions(read_state(spark, previous), pieces).write.parquet(target)
+    commit_version(spark, state_root, label, target)
     return target
