@@ -163,3 +163,70 @@ def reconcile_store_overlap(store: DataFrame, sessions: DataFrame) -> DataFrame:
         (F.col("store_sessions") - F.col("matched")).alias("store_only"),
         (F.col("new_sessions") - F.col("matched")).alias("new_only"),
     )
+
+
+def _hour_of(ts: str) -> F.Column:
+    """The zoneless hour that holds ``ts``, independent of the session time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def session_concurrency(sessions: DataFrame) -> DataFrame:
+    """Per destination and hour: sessions open as the hour begins, sessions started, and the peak.
+
+    A session is open from its start to its end, both included, so sessions
+    of different users that touch at one instant count together. The peak is
+    the largest number open at one instant of the hour; ``peak_at`` is the
+    first instant it is reached. Hours are those any session is open in.
+
+    One pass over the sessions turns each into a +1 event at its start, a -1
+    event at its end, and a carried +1 at the start of every later hour it is
+    still open in. The events are shuffled once, on (destination, hour); in
+    each partition they are summed per instant (all carried events of an hour
+    fall on its first instant) and a running sum in time order gives the
+    number open. A destination with a large share of the traffic is thus
+    spread over as many tasks as it has hours.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    first_hour, last_hour = _hour_of("session_start"), _hour_of("session_end")
+
+    def event(at_hour, at, order: int, delta: int) -> F.Column:
+        return F.struct(at_hour.alias("hour"), at.alias("_at"), F.lit(order).alias("_order"),
+                        F.lit(delta).cast("long").alias("_delta"))
+
+    carried = F.transform(
+        F.when(last_hour > first_hour, F.sequence(first_hour + hour, last_hour, hour))
+        .otherwise(F.array().cast("array<timestamp_ntz>")),
+        lambda h: event(h, h, 0, 1))
+    edges = F.array(event(first_hour, F.col("session_start"), 1, 1), event(last_hour, F.col("session_end"), 2, -1))
+    events = (sessions.select("clear_names", F.inline(F.concat(carried, edges)))
+              .repartition("clear_names", "hour")
+              .groupBy("clear_names", "hour", "_at", "_order").agg(F.sum("_delta").alias("_delta")))
+    w = (Window.partitionBy("clear_names", "hour").orderBy("_at", "_order")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = events.withColumn("_open", F.sum("_delta").over(w))
+    per_hour = running.groupBy("clear_names", "hour").agg(
+        F.sum(F.when(F.col("_order") == 0, F.col("_delta")).otherwise(F.lit(0).cast("long")))
+        .alias("open_at_hour_start"),
+        F.sum(F.when(F.col("_order") == 1, F.col("_delta")).otherwise(F.lit(0).cast("long")))
+        .alias("sessions_started"),
+        F.min(F.struct((-F.col("_open")).alias("neg_open"), F.col("_at").alias("at"))).alias("_peak"),
+    )
+    return per_hour.select("clear_names", "hour", "open_at_hour_start", "sessions_started",
+                           (-F.col("_peak.neg_open")).alias("peak_sessions"), F.col("_peak.at").alias("peak_at"))
+
+
+def user_first_seen(hits: DataFrame, store: DataFrame) -> DataFrame:
+    """Per user label: first day in this log, first day in the store, the earlier one, and if it is new.
+
+    ``new_in_log`` is true when the label's first log day comes before any
+    stored session of it. Both sides are reduced to one row per label with
+    partial aggregation before they are joined.
+    """
+    in_log = hits.groupBy("email").agg(F.min(F.to_date("datetime")).alias("first_log_day"))
+    in_store = store.groupBy("email").agg(F.min(F.to_date("session_start")).alias("first_store_day"))
+    both = in_log.join(in_store, "email", "full_outer")
+    log_day, store_day = F.col("first_log_day"), F.col("first_store_day")
+    return both.select(
+        "email", F.least(log_day, store_day).alias("first_seen"), "first_log_day", "first_store_day",
+        (log_day.isNotNull() & (store_day.isNull() | (log_day < store_day))).alias("new_in_log"),
+    )

@@ -299,3 +299,19 @@ UNRESOLVED_DESTINATIONS_SQL = S.with_chain(f"""
 SELECT domain AS ip, count(*) AS hits, count(DISTINCT email) AS users, min(datetime) AS first_seen,
        max(datetime) AS last_seen
 FROM hits WHERE {S.is_ip('domain')} AND domain NOT IN (SELECT ip FROM refreshed) GROUP BY domain""", _REFRESH_CHAIN)
+
+
+def lookup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Cached IPs whose current lookup answer names another organization, with this log's traffic."""
+    run = LogRun(spark, folder)
+    return enrich.lookup_drift(run.inputs.cache, run.inputs.lookup, run.hits)
+
+
+LOOKUP_DRIFT_SQL = S.with_chain("""
+SELECT d.ip, d.cached_org, d.lookup_org, count(h.domain) AS hits, count(DISTINCT h.email) AS users
+FROM (SELECT c.ip, c.org AS cached_org, a.lookup_org
+      FROM cache c JOIN (SELECT DISTINCT ip, org AS lookup_org FROM cleaned_orgs WHERE org IS NOT NULL) a
+        ON c.ip = a.ip
+      WHERE c.org IS DISTINCT FROM a.lookup_org) d
+LEFT JOIN hits h ON h.domain = d.ip
+GROUP BY d.ip, d.cached_org, d.lookup_org""", _REFRESH_CHAIN)
