@@ -78,14 +78,16 @@ def lookup_drift(cache: DataFrame, lookup: DataFrame, hits: DataFrame,
     per cached IP and differing answer, with the hits and users of this log
     that the cached name applies to. Failed answers are not drift. The hits
     are first cut to the drifted IPs (broadcast when that list is proven
-    small) and then counted with partial aggregation.
+    small) and then counted with partial aggregation. Hits count distinct
+    ``line_id`` values, so replayed copies of a line count once and ``hits``
+    may include them: only the drifted IPs' hits are ever shuffled.
     """
     answers = clean_lookup(lookup).where(F.col("org").isNotNull()).select("ip", F.col("org").alias("lookup_org"))
     drift = (cache.select("ip", F.col("org").alias("cached_org")).join(answers.distinct(), "ip", "inner")
              .where(~F.col("cached_org").eqNullSafe(F.col("lookup_org"))))
     ips = lookup_side(drift.select(F.col("ip").alias("domain")).distinct(), max_broadcast_rows)
     traffic = hits.join(ips, "domain", "left_semi").groupBy(F.col("domain").alias("ip")).agg(
-        F.count(F.lit(1)).alias("hits"), F.countDistinct("email").alias("users"))
+        F.countDistinct("line_id").alias("hits"), F.countDistinct("email").alias("users"))
     return drift.join(traffic, "ip", "left").select(
         "ip", "cached_org", "lookup_org",
         F.coalesce("hits", F.lit(0).cast("long")).alias("hits"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.net import is_ipv4
 from logweave.functions.orgs import clean_org_name as clean_org_expr
-from logweave.operators import clean, enrich
+from logweave.operators import clean, enrich, parse
 from logweave.operators.domains import registrable_domain as registrable_of
 from logweave.operators.lookup import lookup_side
 from logweave.plans import sql_chain as S
@@ -304,7 +304,8 @@ FROM hits WHERE {S.is_ip('domain')} AND domain NOT IN (SELECT ip FROM refreshed)
 def lookup_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Cached IPs whose current lookup answer names another organization, with this log's traffic."""
     run = LogRun(spark, folder)
-    return enrich.lookup_drift(run.inputs.cache, run.inputs.lookup, run.hits)
+    hits = parse.good_hits(parse.parse_log(run.inputs.log))
+    return enrich.lookup_drift(run.inputs.cache, run.inputs.lookup, hits)
 
 
 LOOKUP_DRIFT_SQL = S.with_chain("""

@@ -65,6 +65,7 @@ def test_lookup_drift(spark):
     ], "ip STRING, raw_org STRING")
     hits = spark.createDataFrame([
         (1, "192.0.2.2", "u1", day(1)),
+        (1, "192.0.2.2", "u1", day(1)),          # a replayed copy counts once
         (2, "192.0.2.2", "u1", day(1)),
         (3, "192.0.2.2", "u2", day(2)),
         (4, "192.0.2.1", "u1", day(2)),
