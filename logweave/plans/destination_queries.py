@@ -22,7 +22,7 @@ from logweave.sources.tables import read_table
 
 def classify_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct destination with ``is_ip``: is it an IPv4 literal?"""
-    return enrich.classify_ip(LogRun(spark, folder).hits)
+    return enrich.classify_ip(LogRun(spark, folder).raw_hits)
 
 
 CLASSIFY_IP_SQL = S.with_chain(f"SELECT domain, {S.is_ip('domain')} AS is_ip FROM (SELECT DISTINCT domain FROM hits)")
@@ -30,7 +30,7 @@ CLASSIFY_IP_SQL = S.with_chain(f"SELECT domain, {S.is_ip('domain')} AS is_ip FRO
 
 def destination_ips(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct IPv4 destinations of the hits."""
-    return enrich.destination_ips(LogRun(spark, folder).hits)
+    return enrich.destination_ips(LogRun(spark, folder).raw_hits)
 
 
 DESTINATION_IPS_SQL = S.with_chain(f"SELECT DISTINCT domain AS ip FROM hits WHERE {S.is_ip('domain')}")
@@ -268,8 +268,9 @@ FROM (SELECT domain, any_value(clear_names) AS clear_names, count(*) AS hits FRO
 def organization_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per organization of IP destinations (refreshed cache): IPs, hits and users."""
     run = LogRun(spark, folder)
+    refreshed, _ = enrich.refresh_cache(run.hits, run.inputs.cache, run.inputs.lookup)
     ip_hits = run.hits.where(is_ipv4("domain")).select("domain", "email")
-    side = lookup_side(run.refreshed_cache.select(F.col("ip").alias("domain"), "org"))
+    side = lookup_side(refreshed.select(F.col("ip").alias("domain"), "org"))
     return ip_hits.join(side, "domain", "inner").groupBy("org").agg(
         F.countDistinct("domain").alias("ips"),
         F.count(F.lit(1)).alias("hits"),
@@ -285,8 +286,9 @@ FROM hits h JOIN refreshed c ON h.domain = c.ip WHERE {S.is_ip('h.domain')} GROU
 def unresolved_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destination IPs the refreshed cache still does not name, with their traffic."""
     run = LogRun(spark, folder)
+    refreshed, _ = enrich.refresh_cache(run.hits, run.inputs.cache, run.inputs.lookup)
     ip_hits = run.hits.where(is_ipv4("domain")).select(F.col("domain").alias("ip"), "email", "datetime")
-    keys = lookup_side(run.refreshed_cache.select("ip"))
+    keys = lookup_side(refreshed.select("ip"))
     return ip_hits.join(keys, "ip", "left_anti").groupBy("ip").agg(
         F.count(F.lit(1)).alias("hits"),
         F.countDistinct("email").alias("users"),

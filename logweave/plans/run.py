@@ -63,6 +63,15 @@ class LogRun:
         """Hits of parsed lines with no quarantine reason, plus node and arrival time."""
         return parse.good_hits(self.parsed, ("node", "received_at"))
 
+    @cached_property
+    def raw_hits(self) -> DataFrame:
+        """Hits of the stored log with replayed copies kept, for results that are distinct sets.
+
+        Replays cannot change which destinations occur, so the distinct IPs
+        and names taken from these hits need no shuffle of the whole log.
+        """
+        return parse.good_hits(parse.parse_log(self.inputs.log))
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return parse.quarantined(self.parsed, ("node",))
@@ -84,7 +93,7 @@ class LogRun:
 
     @cached_property
     def uncached(self) -> DataFrame:
-        return enrich.uncached_ips(enrich.destination_ips(self.hits), self.inputs.cache)
+        return enrich.uncached_ips(enrich.destination_ips(self.raw_hits), self.inputs.cache)
 
     @cached_property
     def refreshed_cache(self) -> DataFrame:
@@ -120,8 +129,7 @@ class LogRun:
     @cached_property
     def kept(self) -> DataFrame:
         """Kept sessions, computed from the raw log with replays removed in the session shuffle."""
-        raw_hits = parse.good_hits(parse.parse_log(self.inputs.log))
-        named = enrich.name_destinations(raw_hits, self.cache)
+        named = enrich.name_destinations(self.raw_hits, self.cache)
         cleaned = clean.drop_keyword_noise(
             clean.normalize_names(named, self.rules, self.keywords, self.depth), self.keywords)
         keep = clean.drop_blocklisted(cleaned, self.inputs.blocklist)
