@@ -53,19 +53,32 @@ def text_batches(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tu
         first = last
 
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word of the texts that lie back to back in ``data``, and the text each belongs to."""
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column back to back, and where each text begins (one more at the end)."""
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    raw = column.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]] if raw and bounds[-1] else np.zeros(0, np.uint8)
+    return data, bounds - bounds[0]
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = _BREAK,
+                codes: np.ndarray = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word of the texts that lie back to back in ``data``, and the text each belongs to.
+
+    ``breaks`` marks the bytes between words; bytes with equal ``codes`` count as equal.
+    """
     hashes, starts = [], []
     at = 0
     while at < len(data):
         end = min(at + BLOCK_BYTES, len(data))
         while end < len(data):  # a block ends between words
-            gaps = np.flatnonzero(_BREAK[data[end:end + BLOCK_BYTES]])
+            gaps = np.flatnonzero(breaks[data[end:end + BLOCK_BYTES]])
             end = end + int(gaps[0]) if len(gaps) else min(end + BLOCK_BYTES, len(data))
             if len(gaps):
                 break
         block = data[at:end]
-        word = ~_BREAK[block]
+        word = ~breaks[block]
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
         last[:-1] &= ~word[1:]
@@ -78,7 +91,7 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
         powers, inverses = (_POWERS, _INVERSES) if n <= len(_POWERS) else (
             _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_LOWER[block] * powers[:n], out=sums[1:])
+        np.cumsum(codes[block] * powers[:n], out=sums[1:])
         hashes.append(mixed((sums[last + 1] - sums[first]) * inverses[first]))
         starts.append(first + at)
         at = end
@@ -89,11 +102,7 @@ def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the shingles of each text, repeats included, and where each text's begin (one more at the end)."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    raw = column.buffers()[2]
-    data = np.frombuffer(raw, np.uint8)[bounds[0]:bounds[-1]] if raw and bounds[-1] else np.zeros(0, np.uint8)
-    word, text = _word_hashes(data, bounds - bounds[0])
+    word, text = word_hashes(*flat(column))
     counts = np.bincount(text, minlength=len(column))
     firsts = np.concatenate([[0], np.cumsum(counts)])
     # The whole sequence of a text with fewer words ends in its length instead of the missing words.
