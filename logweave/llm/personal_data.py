@@ -91,7 +91,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame) -> DataFrame:
     """``row`` (the given columns), ``text`` and ``spans``: base spans and the added ones that the classifier accepts."""
     candidates = _candidates(docs)
-    seen = candidates.select(F.explode("candidates").alias("c")).groupBy(*[F.col(f"c.{f}").alias(f) for f in FEATURES]).count()
+    # A plain explode would make Spark filter empty lists first, with the patterns tried again for every match.
+    every = candidates.select(F.explode_outer("candidates").alias("c")).where("c is not null")
+    seen = every.groupBy(*[F.col(f"c.{f}").alias(f) for f in FEATURES]).count()
     accepted = _accepted([tuple(r) for r in seen.collect()])
     listed = F.array(*[F.lit("|".join(map(str, a))) for a in accepted]).cast("array<string>")
 
