@@ -27,7 +27,7 @@ from logweave.sources.workspace import materialize
 DIGIT_BITS = 12
 DIGITS = 1 << DIGIT_BITS
 LEVELS = 5
-TOLERANCE = 0.005
+TOLERANCE = 0.002
 
 
 def shard(docs: DataFrame, target_bytes: int | None = None, shards: int | None = None,
