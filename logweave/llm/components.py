@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,16 @@ def _content(edges: DataFrame) -> tuple:
     """A count and two sums that differ when the links do."""
     mix = F.xxhash64("a", "b")
     return tuple(edges.agg(F.count("*"), F.sum(mix.cast("decimal(38,0)")), F.bit_xor(mix)).first())
+
+
+def joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``labels`` (each row's smallest known partner) after the rows ``a`` and ``b`` are linked pair by pair."""
+    while True:
+        x, y = labels[a], labels[b]
+        apart = x != y
+        if not apart.any():
+            return labels
+        a, b = a[apart], b[apart]
+        np.minimum.at(labels, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
+        while not np.array_equal(after := labels[labels], labels):
+            labels = after

@@ -6,9 +6,10 @@ values deal texts into buckets: a pair with similarity 0.75 misses all 32
 bands about once in 190,000 times. Pairs are confirmed on the full sets of shingles.
 
 Texts with equal sets are one class and are compared once. In each bucket,
-first every class is compared with the smallest one. Then only classes that
-are still in different components are compared, if their signatures are
-close, so a large group of near copies never yields all its pairs.
+first every class is compared with the smallest one. Buckets whose classes
+are then still in different components are compared in full, in tiles of a
+bounded size that return a spanning forest of their links. So a large group
+of near copies never yields all its pairs.
 
 Null texts and texts without words have no shingles and link with nothing.
 Rows that share a ``doc_id`` count as one document. A null ``doc_id`` is
@@ -20,19 +21,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm import words
-from logweave.llm.components import components
+from logweave.llm.components import components, joined
 from logweave.operators.lookup import lookup_side
 from logweave.sources.workspace import materialize
 
 PERMUTATIONS = 64
 BAND_VALUES = 4
-# Of 128 signature bits, a pair with similarity 0.75 shares 112 on average; fewer than 88 is over six deviations off.
-MOST_DIFFERENT_BITS = 40
+BLOCK_CLASSES = 400
+STRIP_SHINGLES = 2048
 MOST_BROADCAST_IDS = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
@@ -51,24 +53,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     signed = materialize(texts.mapInArrow(_sign, _SIGNATURE), "signatures")
     classes = materialize(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_a", "set_b").agg(
-            F.min("doc_id").alias("id"), F.first("bits_a").alias("bits_a"), F.first("bits_b").alias("bits_b"),
-            F.first("bands").alias("bands")), "shingle-classes")
+            F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "shingle-classes")
     members = _bucket_members(classes)
 
     centred = members.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
     first = _confirmed(texts, centred, percent)
     labelled = members.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    bits = classes.select("id", "bits_a", "bits_b")
-    open_members = labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(bits, "id")
-    other = open_members.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "bits_a", "bits_b")])
-    different = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("other_bits_a"))) + F.bit_count(
-        F.col("bits_b").bitwiseXOR(F.col("other_bits_b")))
-    across = open_members.join(other, (open_members["bucket"] == other["bucket"]) & (F.col("component") < F.col("other_component"))
-                               & (different <= MOST_DIFFERENT_BITS))
-    across = across.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    tried = centred.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-    second = _confirmed(texts, across.join(tried, (F.least("a", "b") == F.col("x")) & (F.greatest("a", "b") == F.col("y")), "left_anti"), percent)
+    second = _links_across(texts, labelled.select("bucket", "id", "component"), percent)
 
     linked = components(first.unionByName(second)).withColumnRenamed("component", "linked_to")
     ids = classes.select("n_shingles", "set_a", "set_b", "id").join(linked, "id", "left").select(
@@ -78,11 +69,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bits_a long, bits_b long, bands array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of distinct shingles, a fingerprint of their set, 128 signature bits and the buckets of each text."""
+    """The number of distinct shingles, a fingerprint of their set and the buckets of each text."""
     for batch in batches:
         for first, last in words.text_batches(batch["text"], 1 << 19):
             part = batch.slice(first, last - first)
@@ -91,7 +82,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.array([len(s) for s in sets])
             filled = np.flatnonzero(sizes)
             n = len(part)
-            longs = np.zeros((4, n), np.uint64)
+            longs = np.zeros((2, n), np.uint64)
             bands = np.zeros((n, 2 * PERMUTATIONS // BAND_VALUES), np.uint64)
             if len(filled):
                 every = np.concatenate(sets)
@@ -104,14 +95,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.minimum.reduceat(permuted, starts, out=extremes[k])
                     np.maximum.reduceat(permuted, starts, out=extremes[PERMUTATIONS + k])
                 mixed = words.mixed(extremes ^ (np.arange(2 * PERMUTATIONS, dtype=np.uint64)[:, None] * _MIX))
-                ones = (mixed >> np.uint64(63)).reshape(2, PERMUTATIONS, -1) << np.arange(PERMUTATIONS, dtype=np.uint64)[None, :, None]
-                longs[2:, filled] = np.bitwise_or.reduce(ones, axis=1)
                 bands[filled] = words.mixed(mixed.reshape(-1, BAND_VALUES, len(filled)).sum(axis=1, dtype=np.uint64)).T
             signed = longs.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(sizes, pa.int64()), *[pa.array(c) for c in signed],
                  pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * bands.shape[1], pa.int32()), pa.array(bands.view(np.int64).ravel()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bits_a", "bits_b", "bands"])
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
@@ -124,9 +113,7 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
 def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets of shingles are similar enough."""
     pairs = materialize(pairs, "candidate-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = texts.join(lookup_side(ids, MOST_BROADCAST_IDS), "doc_id", "left_semi")
-    sets = materialize(wanted.mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+    sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,6 +129,58 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return materialize(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "confirmed-links")
 
 
+def _links_across(texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different components that share a bucket."""
+    mix = F.xxhash64("id")
+    open_buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(mix).alias("same_a"), F.sum(F.shiftright(mix, 32)).alias("same_b"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # Similar texts share several buckets; of those with the same members one is enough.
+    open_buckets = open_buckets.groupBy("n", "same_a", "same_b").agg(F.min("bucket").alias("bucket"))
+    blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
+    dealt = materialize(members.join(open_buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "open-buckets")
+    sets = _sets_of(texts, dealt.select(F.col("id").alias("doc_id")).distinct())
+    tiles = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "bucket", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        return _tile_links(tile, percent)
+
+    return materialize(tiles.join(sets, "id").groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long"), "links-across")
+
+
+def _tile_links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """A spanning forest of the links between the different components of one tile."""
+    ids, component = tile["id"].to_numpy(), tile["component"].to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    values, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several texts count; their matrix is multiplied in strips.
+    place = np.cumsum(counts > 1) - 1
+    owner, column = (x[counts[column] > 1] for x in (np.repeat(np.arange(len(sets)), sizes), column))
+    column = place[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, STRIP_SHINGLES):
+        a, b = np.searchsorted(column, [at, at + STRIP_SHINGLES])
+        strip = np.zeros((len(sets), STRIP_SHINGLES), np.float32)
+        strip[owner[a:b], column[a:b] - at] = 1
+        shared += strip @ strip.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    a, b = np.nonzero(np.triu(similar & (component[:, None] != component[None, :])))
+    root = joined(np.arange(len(ids)), a, b)
+    linked = np.flatnonzero(root != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` (sorted distinct hashes) of the texts with these ids."""
+    wanted = texts.join(lookup_side(ids, MOST_BROADCAST_IDS), "doc_id", "left_semi")
+    return materialize(wanted.mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in words.text_batches(batch["text"]):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.numbering import numbered
-from logweave.llm.tokens import TextEncoder
+from logweave.llm.tokens import text_encoder
 from logweave.llm.words import text_batches
 from logweave.sources.workspace import materialize
 
@@ -158,7 +158,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's number of tokens and its compressed ids, with a number for its row."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, squeeze = TextEncoder(tokenizer), zstandard.ZstdCompressor(level=1)
+        encoder, squeeze = text_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first, last in text_batches(batch["text"]):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import TextEncoder
+from logweave.llm.tokens import text_encoder
 from logweave.llm.words import text_batches
 
 SECTIONS = "doc_id long, section int, start long, end long, n_tokens long, crossing_tokens long"
@@ -33,13 +33,12 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
-        widths = token_bytes(encoder)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
             for first, last in text_batches(batch["text"]):
                 part = batch.slice(first, last - first)
                 texts = [t or "" for t in part["text"].to_pylist()]
-                found = [_sections(np.frombuffer(t.encode(), np.uint8), widths[np.frombuffer(i, "<u4")])
+                found = [_sections(np.frombuffer(t.encode(), np.uint8), encoder.widths[np.frombuffer(i, "<u4")])
                          for t, i in zip(texts, encoder.ids(texts))]
                 sizes = [f.shape[1] for f in found]
                 columns = np.concatenate(found, axis=1)
@@ -52,18 +51,6 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     return texts.mapInArrow(count, SECTIONS)
 
 
-def token_bytes(encoder: TextEncoder) -> np.ndarray:
-    """How many bytes of a text each token id covers; the vocabulary writes each byte as one character."""
-    vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=False)
-    added = {int(i): t.content for i, t in encoder.tokenizer.get_added_tokens_decoder().items()}
-    widths = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
-    for token, i in vocabulary.items():
-        widths[i] = len(token)
-    for i, token in added.items():
-        widths[i] = len(token.encode())
-    return widths
-
-
 def _sections(data: np.ndarray, widths: np.ndarray) -> np.ndarray:
     """Columns ``section, start, end, n_tokens, crossing_tokens`` of one text."""
     ends = np.flatnonzero(data == 10) + 1

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import TextEncoder
+from logweave.llm.tokens import text_encoder
 from logweave.llm.words import text_batches
 from logweave.sources.workspace import materialize
 
@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         task, part, out = TaskContext.get().partitionId(), 0, None
         files = []
 

@@ -1,70 +1,86 @@
 """Token ids of whole texts from a byte-level tokenizer file.
 
-The tokenizer file splits a text into words before it merges bytes, so equal
-words always get equal ids. Texts are cut at spaces, which start a new word
-there, and the ids of each distinct chunk are remembered. A text whose spaces
-touch other white space is encoded as a whole, since the cuts would not hold
-in it. The ids always equal those of encoding the whole text at once.
+The tokenizer splits a text into words before it merges bytes, and a single
+space always starts a new word. So texts are cut at such spaces and the ids of
+each distinct chunk are remembered. A text whose spaces touch other white
+space is encoded as a whole, since the cuts would not hold in it. The ids
+always equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
+from functools import lru_cache
+from itertools import islice
 
-LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
-_LATIN = re.compile("[\x00-ɏ]+")
-_WORDS = re.compile(f" ?[{LETTERS}]+|[^{LETTERS}]+?(?= [{LETTERS}]|[{LETTERS}]|$)", re.DOTALL)
-_JOINED = re.compile(r"'|\s\s")
+import numpy as np
+
+REMEMBERED = 400_000
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a tokenizer file; the tasks of one Python worker share it and what it remembers."""
+    return TextEncoder(path)
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer file, remembering the ids of up to ``remembered`` chunks and words.
+    """Encodes texts with one tokenizer file, remembering the ids of about ``remembered`` chunks.
 
     A control token that is spelled out in a text is ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.widths = _token_bytes(self.tokenizer)
         self.remembered = remembered
         self.chunks: dict[str, bytes] = {"": b""}
-        self.words: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; an empty text has none."""
         if len(self.chunks) > self.remembered:
-            self.chunks = {"": b""}
-        if len(self.words) > self.remembered:
-            self.words = {}
+            # The chunks learned first are the most frequent ones.
+            self.chunks = dict(islice(self.chunks.items(), self.remembered // 2))
         cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t + " "] for t in texts]
-        self._learn({c for chunks in cut for c in chunks if c not in self.chunks})
+        self._learn(set().union(*cut).difference(self.chunks))
         out = []
         for text, chunks in zip(texts, cut):
             try:
                 out.append(b"".join(map(self.chunks.__getitem__, chunks)))
             except KeyError:
-                out.append(_packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
+                out.append(self._encoded([text])[0])
         return out
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of the chunks that neither start nor end at other white space."""
-        parts = {c: _parts(c) for c in chunks if not c[-1].isspace() and not c[:2].lstrip(" ")[:1].isspace()}
-        new = list({w for words in parts.values() for w in words if w not in self.words})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = _packed(code.ids)
-        for chunk, words in parts.items():
-            self.chunks[chunk] = b"".join(map(self.words.__getitem__, words))
-
+        whole = [c for c in chunks if not c[-1].isspace() and not c[:2].lstrip(" ")[:1].isspace()]
+        first = [c for c in whole if c[0] != " "]
+        self.chunks.update(zip(first, self._encoded(first)))
+        # Chunks that start with a space are encoded in one go and told apart by the bytes that each token covers.
+        spaced = [c for c in whole if c[0] == " "]
+        if not spaced:
+            return
+        ids = self._encoded(["".join(spaced)])[0]
+        covered = np.cumsum(self.widths[np.frombuffer(ids, "<u4")])
+        ends = np.cumsum([len(c.encode()) for c in spaced])
+        at = 0
+        for chunk, end in zip(spaced, (4 * (np.searchsorted(covered, ends) + 1)).tolist()):
+            self.chunks[chunk] = ids[at:end]
+            at = end
 
-def _parts(chunk: str) -> list[str]:
-    """The chunk cut between letters and other characters, where the tokenizer cuts as well."""
-    if _JOINED.search(chunk) or not _LATIN.fullmatch(chunk):
-        return [chunk]
-    return _WORDS.findall(chunk)
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+def _token_bytes(tokenizer) -> np.ndarray:
+    """How many bytes of a text each token id covers; the vocabulary writes each byte as one character."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
+    widths = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+    for token, i in vocabulary.items():
+        widths[i] = len(token)
+    for i, token in added.items():
+        widths[i] = len(token.encode())
+    return widths

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.components import components
+from logweave.llm.components import components, joined
 from logweave.sources.workspace import materialize
 
 BLOCK_ROWS = 8192
@@ -101,21 +101,8 @@ def _tile_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
             others += np.bincount(a, weight[b], minlength=len(same)).astype(np.int64)
             if right is not left:
                 others += np.bincount(b, weight[a], minlength=len(same)).astype(np.int64)
-            labels = _joined(labels, a, b)
+            labels = joined(labels, a, b)
         linked = np.flatnonzero(others)
         found.append(pd.DataFrame({"id": same["id"].to_numpy()[linked], "key": same["key"].to_numpy()[linked],
                                    "others": others[linked], "joined": same["id"].to_numpy()[labels[linked]]}))
     return pd.concat(found) if found else pd.DataFrame({"id": [], "key": [], "others": [], "joined": []})
-
-
-def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``labels`` (each row's smallest known partner) after the rows ``a`` and ``b`` are linked pair by pair."""
-    while True:
-        x, y = labels[a], labels[b]
-        apart = x != y
-        if not apart.any():
-            return labels
-        a, b = a[apart], b[apart]
-        np.minimum.at(labels, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
-        while not np.array_equal(after := labels[labels], labels):
-            labels = after
