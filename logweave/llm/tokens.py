@@ -55,20 +55,18 @@ class TextEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of the chunks that neither start nor end at other white space."""
-        whole = [c for c in chunks if not c[-1].isspace() and not c[:2].lstrip(" ")[:1].isspace()]
-        first = [c for c in whole if c[0] != " "]
+        first = [c for c in chunks if c[0] != " " and c.strip() == c]
         self.chunks.update(zip(first, self._encoded(first)))
-        # Chunks that start with a space are encoded in one go and told apart by the bytes that each token covers.
-        spaced = [c for c in whole if c[0] == " "]
-        if not spaced:
-            return
-        ids = self._encoded(["".join(spaced)])[0]
-        covered = np.cumsum(self.widths[np.frombuffer(ids, "<u4")])
-        ends = np.cumsum([len(c.encode()) for c in spaced])
-        at = 0
-        for chunk, end in zip(spaced, (4 * (np.searchsorted(covered, ends) + 1)).tolist()):
-            self.chunks[chunk] = ids[at:end]
-            at = end
+        # Chunks that start with a space are encoded in one go. They hold no other space, and
+        # the bytes that each token covers tell where the next chunk begins.
+        spaced = [c for c in chunks if c[0] == " " and c.strip() == c[1:] != ""]
+        if spaced:
+            text = "".join(spaced)
+            ids = self._encoded([text])[0]
+            covered = np.cumsum(self.widths[np.frombuffer(ids, "<u4")])
+            starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+            ends = [*(4 * np.searchsorted(covered, starts[1:], "right")).tolist(), len(ids)]
+            self.chunks.update(zip(spaced, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
