@@ -9,18 +9,11 @@ always equal those of encoding the whole text at once.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 
-REMEMBERED = 400_000
-
-
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file; the tasks of one Python worker share it and what it remembers."""
-    return TextEncoder(path)
+REMEMBERED = 250_000
 
 
 class TextEncoder:
