@@ -165,7 +165,7 @@ def reconcile_store_overlap(store: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def _hour_of(ts: str) -> F.Column:
+def hour_of(ts: str) -> F.Column:
     """The zoneless hour that holds ``ts``, independent of the session time zone."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
@@ -187,7 +187,7 @@ def session_concurrency(sessions: DataFrame) -> DataFrame:
     spread over as many tasks as it has hours.
     """
     hour = F.expr("INTERVAL 1 HOUR")
-    first_hour, last_hour = _hour_of("session_start"), _hour_of("session_end")
+    first_hour, last_hour = hour_of("session_start"), hour_of("session_end")
 
     def event(at_hour, at, order: int, delta: int) -> F.Column:
         return F.struct(at_hour.alias("hour"), at.alias("_at"), F.lit(order).alias("_order"),

@@ -37,15 +37,13 @@ def with_day(sessions: DataFrame) -> DataFrame:
     return sessions.select(*cols, F.to_date("session_start").alias("day"))
 
 
-# Files written per day: a day's sessions are spread over this many tasks, so
-# one busy day never lands in a single task.
-FILES_PER_DAY = 16
+def write_by_day(sessions: DataFrame, path: str) -> None:
+    """Write sessions partitioned by start day, replacing only the days present in ``sessions``.
 
-
-def write_by_day(sessions: DataFrame, path: str, files_per_day: int = FILES_PER_DAY) -> None:
-    """Write sessions partitioned by start day, replacing only the days present in ``sessions``."""
-    spread = F.pmod(F.xxhash64("email", "clear_names", "session_start"), F.lit(files_per_day))
-    (with_day(sessions).repartition("day", spread).write.mode("overwrite")
+    The rows are rebalanced by day: small days are written by one task and
+    adaptive execution splits a large one over as many as its size calls for.
+    """
+    (with_day(sessions).hint("rebalance", F.col("day")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

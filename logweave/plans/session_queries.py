@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweave.operators import clean, enrich, sessions
+from logweave.operators import clean, enrich, reports, sessions
 from logweave.operators.lookup import lookup_side
 from logweave.operators.sessions import SESSION_COLUMNS, SESSION_TIME_COLUMNS
 from logweave.plans import sql_chain as S
@@ -244,7 +244,7 @@ FROM kept""")
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned keyed hits, users and destinations per event hour."""
     keyed = LogRun(spark, folder).keyed
-    return keyed.groupBy(F.date_trunc("hour", "datetime").alias("hour")).agg(
+    return keyed.groupBy(reports.hour_of("datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.countDistinct("email").alias("users"),
         F.countDistinct("clear_names").alias("destinations"),

@@ -25,6 +25,15 @@ def read_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return lines.select(node.alias("node"), value.alias("value"))
 
 
+def numbered(lines: DataFrame) -> DataFrame:
+    """Lines of text files with a ``line_id``, as the session job takes them.
+
+    Text files hold no ids, so every line gets one of its own and counts, as
+    do identical lines.
+    """
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 def write_log(lines: DataFrame, path: str) -> None:
     """Write ``node, value`` rows as text files below ``path``, one ``node=<name>`` folder per node.
 

@@ -6,7 +6,7 @@ Both arrive as ``(line_no, text)`` tables, one row per line of the file.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,6 +17,12 @@ from logweave.functions.text import strip_space, words
 PRIVATE_SECTION_MARKER = "// ===BEGIN PRIVATE DOMAINS==="
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a rule file as ``line_no`` (from 1) and ``text``, in the order of the file."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("at", "text"))
+    return lines.select((F.col("at") + 1).cast("long").alias("line_no"), "text")
+
+
 def read_blocklist(lines: DataFrame, text: str = "text") -> DataFrame:
     """Names of a blocklist file: stripped, non-blank, distinct, case kept.
 

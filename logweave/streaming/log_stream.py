@@ -1,8 +1,9 @@
 """Structured Streaming over the log: ingestion, hourly counts and sessions.
 
 The log arrives as a stream of rows ``line_id, node, received_at, value`` in
-arrival order. Every line is tokenized and its event time parsed; the
-event time (read as UTC) carries the watermark. Each step after that is the
+arrival order. Every line is tokenized and its event time parsed. Ingestion
+carries its watermark on the arrival time, so no line is too late for it; for
+windows and sessions the event time (read as UTC) carries it. Each step after that is the
 batch operator of the same name, applied to the stream: stream-static
 broadcast joins against the cache, suffix rules and blocklist, and built-in
 stateful operators for deduplication, hourly windows and gap sessions.
@@ -64,10 +65,26 @@ def stream_hits(timed: DataFrame) -> DataFrame:
     return hits.dropDuplicatesWithinWatermark(["line_id"])
 
 
-def stream_quarantine(timed: DataFrame) -> DataFrame:
-    """Accepted lines that cannot be parsed, with their reason."""
-    bad = timed.where(_kept(F.col("accepted") & F.col("reason").isNotNull()))
-    return bad.select("line_id", "node", "value", "reason", "event_ts").dropDuplicatesWithinWatermark(["line_id"])
+def arrived_lines(lines: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Accepted lines with their parsed fields and ``reason``, watermarked by arrival.
+
+    Ingestion keeps every line whatever its date: lines come in arrival order,
+    so a late, far-future or undated line is never behind this watermark.
+    """
+    tokenized = parse.tokenize_lines(lines.select("line_id", "node", "received_at", "value"))
+    return parse.parse_fields(parse.accepted_lines(tokenized)).withWatermark("received_at", watermark)
+
+
+def ingested_hits(arrived: DataFrame) -> DataFrame:
+    """Well-formed lines as hit rows with node and arrival time, one per line id."""
+    hits = arrived.where(F.col("reason").isNull()).select(*parse.HIT_COLUMNS, "node", "received_at")
+    return hits.dropDuplicatesWithinWatermark(["line_id"])
+
+
+def ingested_quarantine(arrived: DataFrame) -> DataFrame:
+    """Accepted lines that cannot be parsed, with their reason, one per line id."""
+    bad = arrived.where(F.col("reason").isNotNull()).select("line_id", "node", "received_at", "value", "reason")
+    return bad.dropDuplicatesWithinWatermark(["line_id"])
 
 
 def clean_stream(hits: DataFrame, inputs: JobInputs, keywords: Iterable[str] = NOISE_WORDS) -> DataFrame:
@@ -86,7 +103,8 @@ def hourly_counts(cleaned: DataFrame) -> DataFrame:
         F.collect_set("email").alias("_users"),
     )
     return windowed.select(
-        F.to_timestamp_ntz(F.date_format(F.col("w.start"), "yyyy-MM-dd HH:mm:ss")).alias("hour"),
+        F.timestamp_add("HOUR", F.floor(F.unix_seconds("w.start") / 3600).cast("int"),
+                        F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))).alias("hour"),
         "hits",
         F.size("_users").cast("long").alias("users"),
     )
