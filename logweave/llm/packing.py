@@ -161,7 +161,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder, squeeze = TextEncoder(tokenizer), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for first, last in text_batches(batch["text"]):
+            for first, last in text_batches(batch["text"], 1 << 19):
                 part = batch.slice(first, last - first)
                 ids = [i + end for i in encoder.ids([t or "" for t in part["text"].to_pylist()])]
                 yield pa.RecordBatch.from_arrays(

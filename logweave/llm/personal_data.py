@@ -83,7 +83,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     masked = F.aggregate(ordered, start, append, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     found = _with_spans(docs)
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row.text"))
     return found.select("row", text.alias("masked")).select(
         *[F.col("masked").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 

@@ -35,7 +35,7 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer)
         for batch in batches:
-            for first, last in text_batches(batch["text"]):
+            for first, last in text_batches(batch["text"], 1 << 19):
                 part = batch.slice(first, last - first)
                 texts = [t or "" for t in part["text"].to_pylist()]
                 found = [_sections(np.frombuffer(t.encode(), np.uint8), encoder.widths[np.frombuffer(i, "<u4")])

@@ -118,7 +118,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             files.append({"path": out.path, "task": task, "part": part, "documents": len(out.ids), "tokens": out.tokens})
 
         for batch in batches:
-            for first, last in text_batches(batch["text"]):
+            for first, last in text_batches(batch["text"], 1 << 19):
                 texts = batch.slice(first, last - first)
                 for doc_id, ids in zip(texts["doc_id"].to_pylist(), encoder.ids([t or "" for t in texts["text"].to_pylist()])):
                     out = out or TokenFileWriter(f"{folder}/tokens-{task:06d}-{part:04d}-{uuid.uuid4().hex[:8]}.zst")

@@ -14,6 +14,7 @@ from itertools import islice
 import numpy as np
 
 REMEMBERED = 250_000
+CHUNKS_AT_ONCE = 5_000
 
 
 class TextEncoder:
@@ -50,16 +51,17 @@ class TextEncoder:
         """Remember the ids of the chunks that neither start nor end at other white space."""
         first = [c for c in chunks if c[0] != " " and c.strip() == c]
         self.chunks.update(zip(first, self._encoded(first)))
-        # Chunks that start with a space are encoded in one go. They hold no other space, and
+        # Chunks that start with a space are encoded many at once. They hold no other space, and
         # the bytes that each token covers tell where the next chunk begins.
         spaced = [c for c in chunks if c[0] == " " and c.strip() == c[1:] != ""]
-        if spaced:
-            text = "".join(spaced)
+        for at in range(0, len(spaced), CHUNKS_AT_ONCE):
+            part = spaced[at:at + CHUNKS_AT_ONCE]
+            text = "".join(part)
             ids = self._encoded([text])[0]
             covered = np.cumsum(self.widths[np.frombuffer(ids, "<u4")])
             starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
             ends = [*(4 * np.searchsorted(covered, starts[1:], "right")).tolist(), len(ids)]
-            self.chunks.update(zip(spaced, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+            self.chunks.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

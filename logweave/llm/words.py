@@ -9,6 +9,7 @@ without words has none. Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_POWERS = _powers(_BASE, BLOCK_BYTES * 2)
-_INVERSES = _powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES * 2)
+@cache
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base and of its inverse for a whole block; only tasks that hash words hold them."""
+    return _powers(_BASE, BLOCK_BYTES * 2), _powers(pow(_BASE, -1, 1 << 64), BLOCK_BYTES * 2)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -88,7 +91,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = _BREA
         last[edges] |= word[edges]
         first, last = np.flatnonzero(first), np.flatnonzero(last)
         n = len(block)
-        powers, inverses = (_POWERS, _INVERSES) if n <= len(_POWERS) else (
+        powers, inverses = _block_powers() if n <= 2 * BLOCK_BYTES else (
             _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
         sums = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(codes[block] * powers[:n], out=sums[1:])
