@@ -138,9 +138,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPAC
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ids = zstandard.ZstdDecompressor()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
+            for at in range(0, batch.num_rows, 128):
                 rows = []
-                for doc in batch.slice(at, 512).to_pylist():
+                for doc in batch.slice(at, 128).to_pylist():
                     ids = memoryview(open_ids.decompress(doc["ids"]))
                     rows += [{"doc_id": doc["doc_id"], "doc_tokens": doc["n_tokens"],
                               "ids": bytes(ids[4 * p["start"]:4 * (p["start"] + p["length"])]), **p} for p in doc["pieces"]]

@@ -13,7 +13,7 @@ from itertools import islice
 
 import numpy as np
 
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 CHUNKS_AT_ONCE = 5_000
 
 
