@@ -117,7 +117,7 @@ NAME_DESTINATIONS_SQL = S.with_chain(f"SELECT {S.HIT_COLS}, clear_names FROM nam
 
 def suffix_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Public suffix rules of the ICANN section with their three flags."""
-    return rule_files.suffix_rules(read_table(spark, folder, "suffix_lines"))
+    return rule_files.suffix_rules(read_table(spark, folder, "suffix_lines"), mixed=False)
 
 
 SUFFIX_RULES_SQL = S.with_chain("SELECT suffix, is_rule, is_wildcard, is_exception FROM rules", S.RULES)
@@ -126,7 +126,7 @@ SUFFIX_RULES_SQL = S.with_chain("SELECT suffix, is_rule, is_wildcard, is_excepti
 def registrable_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct destination with its registrable domain, or NULL."""
     run = LogRun(spark, folder)
-    return registrable_of(run.hits, run.rules, "domain")
+    return registrable_of(run.raw_hits, run.rules, "domain")
 
 
 REGISTRABLE_DOMAIN_SQL = S.with_chain(
@@ -136,7 +136,7 @@ REGISTRABLE_DOMAIN_SQL = S.with_chain(
 
 def flag_noise(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct destination with ``is_noise``: does it contain a noise word?"""
-    return clean.flag_noise(LogRun(spark, folder).hits)
+    return clean.flag_noise(LogRun(spark, folder).raw_hits)
 
 
 FLAG_NOISE_SQL = S.with_chain(f"SELECT domain, {S.is_noisy('domain')} AS is_noise FROM (SELECT DISTINCT domain FROM hits)")

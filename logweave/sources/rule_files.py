@@ -5,10 +5,12 @@ Both arrive as ``(line_no, text)`` tables, one row per line of the file.
 
 from __future__ import annotations
 
+from itertools import product
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from logweave.functions.text import strip_space, words
 
@@ -32,23 +34,17 @@ def read_blocklist(lines: DataFrame, text: str = "text") -> DataFrame:
     return names.where(F.col("name") != "").distinct()
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(ArrayType(StringType()))
 def _punycode(suffix: pd.Series) -> pd.Series:
-    """Encode each non-ASCII label of a dotted name as 'xn--' punycode."""
+    """A dotted name with non-ASCII labels encoded as 'xn--' punycode: every mix of both forms, all encoded last."""
 
-    def encode(name: str) -> str:
-        labels = []
-        for label in name.split("."):
-            if label.isascii():
-                labels.append(label)
-            else:
-                labels.append("xn--" + label.encode("punycode").decode("ascii"))
-        return ".".join(labels)
+    def forms(label: str) -> tuple[str, ...]:
+        return (label,) if label.isascii() else (label, "xn--" + label.encode("punycode").decode("ascii"))
 
-    return suffix.map(encode)
+    return suffix.map(lambda name: [".".join(mix) for mix in product(*map(forms, name.split(".")))][1:])
 
 
-def suffix_rules(lines: DataFrame, line_no: str = "line_no", text: str = "text") -> DataFrame:
+def suffix_rules(lines: DataFrame, line_no: str = "line_no", text: str = "text", mixed: bool = True) -> DataFrame:
     """Public suffix rules of the ICANN section, one row per lower-cased suffix.
 
     A rule is the first word of a line that is neither blank nor a '//'
@@ -56,7 +52,8 @@ def suffix_rules(lines: DataFrame, line_no: str = "line_no", text: str = "text")
     sets ``is_rule`` on 'a.b', '*.b' sets ``is_wildcard`` on 'b' and '!a.b'
     sets ``is_exception`` on 'a.b'. Flags are combined over all lines of a
     suffix. Suffixes with non-ASCII labels are also listed under their
-    punycode form, so punycode host names match too.
+    punycode form, so punycode host names match too; with ``mixed`` also with
+    only some labels encoded, as host names may be written.
     """
     marked = lines.select(
         F.col(line_no).alias("line_no"),
@@ -92,7 +89,8 @@ def suffix_rules(lines: DataFrame, line_no: str = "line_no", text: str = "text")
         F.bool_or("is_exception").alias("is_exception"),
     )
     non_ascii = combined.where(~F.col("suffix").rlike("^[\\x00-\\x7F]*$"))
-    encoded = non_ascii.select(_punycode("suffix").alias("suffix"), "is_rule", "is_wildcard", "is_exception")
+    forms = _punycode("suffix") if mixed else F.slice(_punycode("suffix"), -1, 1)
+    encoded = non_ascii.select(F.explode(forms).alias("suffix"), "is_rule", "is_wildcard", "is_exception")
     return (
         combined.unionByName(encoded)
         .groupBy("suffix")

@@ -55,7 +55,7 @@ CASES = [
     ("shop.example.co.uk", "example.co.uk"), ("a.b.demo.ck", "b.demo.ck"), ("a.www.ck", "www.ck"),
     ("www.ck", "www.ck"), ("one.github.io", "github.io"), ("WWW.Example.NET", "Example.NET"),
     ("x.portal.kq", "portal.kq"), ("one.nimo.pages.zz", "pages.zz"), ("nimbus.xn--80aews", "nimbus.xn--80aews"),
-    ("a.nimbus.каво", "nimbus.каво"), ("WWW.Example.COM.", "Example.COM"),
+    ("a.b.ед.xn--80aews", "b.ед.xn--80aews"), ("a.b.xn--d1ab.каво", "b.xn--d1ab.каво"), ("a.nimbus.каво", "nimbus.каво"), ("WWW.Example.COM.", "Example.COM"),
     ("co.uk", None), ("demo.ck", None), ("localhost", None), ("printer.lan", None), ("[2001", None),
     ("ед.каво", None), ("co.zz", "co.zz"), ("", None),
 ]
