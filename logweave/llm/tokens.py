@@ -1,79 +1,125 @@
 """Token ids of whole texts from a byte-level tokenizer file.
 
-The tokenizer splits a text into words before it merges bytes, and a single
-space always starts a new word. So texts are cut at such spaces and the ids of
-each distinct chunk are remembered. A text whose spaces touch other white
-space is encoded as a whole, since the cuts would not hold in it. The ids
-always equal those of encoding the whole text at once.
+Such a tokenizer splits a text into words before it merges bytes, and a single
+space always starts a new word. So texts are cut at their spaces and the ids
+of each distinct part are remembered. New parts are split by the tokenizer's
+own rule, and its merges run on the single words. A text whose spaces touch
+other white space is encoded as a whole, since the cuts would not hold in it,
+and so is every text if the tokenizer splits by another rule. The ids always
+equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
 
+import codecs
+import struct
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
+import regex
 
-REMEMBERED = 150_000
-CHUNKS_AT_ONCE = 5_000
+REMEMBERED = 400_000
+
+# How byte-level tokenizers split a text into words.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Latin, Greek and Cyrillic text. All versions of Unicode agree on which of these characters are letters or digits.
+FAMILIAR = regex.compile("[\n\x20-\x7e\xa1-ԯ]+")
+# The characters by which a byte-level vocabulary writes bytes: printable ones stand for themselves.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = iter(range(0x100, 0x200))
+_WRITTEN = "".join(chr(b if b in _PRINTABLE else next(_OTHERS)) for b in range(256))
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer file, remembering the ids of about ``remembered`` chunks.
+    """Encodes texts with one tokenizer file, remembering the ids of about ``remembered`` parts.
 
     A control token that is spelled out in a text is ordinary text.
     """
 
     def __init__(self, path: str, remembered: int = REMEMBERED):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.widths = _token_bytes(self.tokenizer)
+        splitter = self.tokenizer.pre_tokenizer
+        self.by_words = (
+            isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+            and self.tokenizer.normalizer is None
+            and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values()))
         self.remembered = remembered
-        self.chunks: dict[str, bytes] = {"": b""}
+        self.parts = _SpacedParts(self)
+
+    @cached_property
+    def widths(self) -> np.ndarray:
+        """How many bytes of a text each token id covers; the vocabulary writes each byte as one character."""
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        widths = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        for token, i in vocabulary.items():
+            widths[i] = len(token)
+        for i, token in added.items():
+            widths[i] = len(token.encode())
+        return widths
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; an empty text has none."""
-        if len(self.chunks) > self.remembered:
-            # The chunks learned first are the most frequent ones.
-            self.chunks = dict(islice(self.chunks.items(), self.remembered // 2))
-        cut = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t + " "] for t in texts]
-        self._learn(set().union(*cut).difference(self.chunks))
-        out = []
-        for text, chunks in zip(texts, cut):
-            try:
-                out.append(b"".join(map(self.chunks.__getitem__, chunks)))
-            except KeyError:
-                out.append(self._encoded([text])[0])
-        return out
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of the chunks that neither start nor end at other white space."""
-        first = [c for c in chunks if c[0] != " " and c.strip() == c]
-        self.chunks.update(zip(first, self._encoded(first)))
-        # Chunks that start with a space are encoded many at once. They hold no other space, and
-        # the bytes that each token covers tell where the next chunk begins.
-        spaced = [c for c in chunks if c[0] == " " and c.strip() == c[1:] != ""]
-        for at in range(0, len(spaced), CHUNKS_AT_ONCE):
-            part = spaced[at:at + CHUNKS_AT_ONCE]
-            text = "".join(part)
-            ids = self._encoded([text])[0]
-            covered = np.cumsum(self.widths[np.frombuffer(ids, "<u4")])
-            starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
-            ends = [*(4 * np.searchsorted(covered, starts[1:], "right")).tolist(), len(ids)]
-            self.chunks.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _token_bytes(tokenizer) -> np.ndarray:
-    """How many bytes of a text each token id covers; the vocabulary writes each byte as one character."""
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-    widths = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
-    for token, i in vocabulary.items():
-        widths[i] = len(token)
-    for i, token in added.items():
-        widths[i] = len(token.encode())
-    return widths
+        if len(self.parts) > self.remembered:
+            # The parts learned first are the most frequent ones.
+            kept = islice(self.parts.items(), self.remembered // 2)
+            self.parts = _SpacedParts(self, kept)
+        return [self._text(t) for t in texts]
+
+    def _text(self, text: str) -> bytes:
+        if not text:
+            return b""
+        first, *spaced = text.split(" ")
+        if not self.by_words or first.strip() != first:
+            return self.whole(text)
+        try:
+            return (self.part(first) if first else b"") + b"".join(map(self.parts.__getitem__, spaced))
+        except _NotSeparable:
+            return self.whole(text)
+
+    def whole(self, text: str) -> bytes:
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def part(self, text: str) -> bytes:
+        """The ids of a text that neither starts nor ends at white space, but for one space before it."""
+        if not FAMILIAR.fullmatch(text):
+            return self.whole(text)
+        return b"".join(map(self.word, WORDS.findall(text)))
+
+    def word(self, word: str) -> bytes:
+        """The ids of a single word as the tokenizer splits them."""
+        written, _ = codecs.charmap_decode(word.encode(), "strict", _WRITTEN)
+        ids = [token.id for token in self.tokenizer.model.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _NotSeparable(Exception):
+    """A space of the text touches other white space."""
+
+
+class _SpacedParts(dict):
+    """The ids of each part of a text that follows a space, that space included; new parts are encoded when asked for."""
+
+    def __init__(self, encoder: TextEncoder, known=()):
+        super().__init__(known)
+        self.encoder = encoder
+        self.marks = {mark: encoder.word(mark) for mark in ".,;:!?"}
+
+    def __missing__(self, part: str) -> bytes:
+        # Most new parts are letters only, or such a word and one mark.
+        mark = self.marks.get(part[-1:])
+        word = part[:-1] if mark else part
+        if word.isalpha() and (word.isascii() or FAMILIAR.fullmatch(word)):
+            ids = self[word] + mark if mark else self.encoder.word(" " + part)
+        elif part and part.strip() == part:
+            ids = self.encoder.part(" " + part)
+        else:
+            raise _NotSeparable
+        self[part] = ids
+        return ids
