@@ -265,11 +265,17 @@ SELECT domain, clear_names,
 FROM (SELECT domain, any_value(clear_names) AS clear_names, count(*) AS hits FROM normalized GROUP BY domain) d""")
 
 
+def _ip_hits(run: LogRun) -> DataFrame:
+    """Hits on IP destinations, written once so that the cache refresh and the report share one scan of the log."""
+    found = run.raw_hits.where(is_ipv4("domain")).select("line_id", "domain", "email", "datetime")
+    return workspace.materialize(parse.dedupe_replayed_lines(found), "ip-hits")
+
+
 def organization_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per organization of IP destinations (refreshed cache): IPs, hits and users."""
     run = LogRun(spark, folder)
-    refreshed, _ = enrich.refresh_cache(run.hits, run.inputs.cache, run.inputs.lookup)
-    ip_hits = run.hits.where(is_ipv4("domain")).select("domain", "email")
+    ip_hits = _ip_hits(run)
+    refreshed, _ = enrich.refresh_cache(ip_hits, run.inputs.cache, run.inputs.lookup)
     side = lookup_side(refreshed.select(F.col("ip").alias("domain"), "org"))
     return ip_hits.join(side, "domain", "inner").groupBy("org").agg(
         F.countDistinct("domain").alias("ips"),
@@ -286,10 +292,10 @@ FROM hits h JOIN refreshed c ON h.domain = c.ip WHERE {S.is_ip('h.domain')} GROU
 def unresolved_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destination IPs the refreshed cache still does not name, with their traffic."""
     run = LogRun(spark, folder)
-    refreshed, _ = enrich.refresh_cache(run.hits, run.inputs.cache, run.inputs.lookup)
-    ip_hits = run.hits.where(is_ipv4("domain")).select(F.col("domain").alias("ip"), "email", "datetime")
+    ip_hits = _ip_hits(run)
+    refreshed, _ = enrich.refresh_cache(ip_hits, run.inputs.cache, run.inputs.lookup)
     keys = lookup_side(refreshed.select("ip"))
-    return ip_hits.join(keys, "ip", "left_anti").groupBy("ip").agg(
+    return ip_hits.withColumnRenamed("domain", "ip").join(keys, "ip", "left_anti").groupBy("ip").agg(
         F.count(F.lit(1)).alias("hits"),
         F.countDistinct("email").alias("users"),
         F.min("datetime").alias("first_seen"),

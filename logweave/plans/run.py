@@ -74,7 +74,9 @@ class LogRun:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return parse.quarantined(self.parsed, ("node",))
+        """Lines that failed, one per line id; only these few are shuffled to remove replays."""
+        failed = parse.quarantined(parse.parse_log(self.inputs.log, ("node",)), ("node",))
+        return parse.dedupe_replayed_lines(failed)
 
     @cached_property
     def rules(self) -> DataFrame:
