@@ -3,8 +3,9 @@
 Every text is scanned for assigned passwords and tokens (``assign``), access
 keys (``access``) and long hexadecimal keys (``hex``). Then a worklist
 unwraps what looks encoded: each decoded layer is scanned in turn and may
-hold further layers, until nothing is left. A layer whose content was seen
-before in the same text is not opened again, so cycles end.
+hold further layers, until nothing is left. A layer is not opened again where
+the same content was found at the same place before, so cycles end while each
+copy of an encoded secret is reported.
 
 Each decoded character keeps the span of the original text it came from, so
 every secret is reported by where it stands in the text itself. Compressed
@@ -71,7 +72,7 @@ def secrets(docs: DataFrame, most_unpacked: int = MOST_UNPACKED) -> DataFrame:
 def scan_text(text: str, most_unpacked: int = MOST_UNPACKED) -> list[dict]:
     """All secrets of one text and of the layers within it."""
     spans = {(kind, a, b): "" for kind, a, b in _plain_secrets(text)}
-    seen = {text}
+    seen = set()
     # Each layer: its content, the original start and end of every character (None for the text itself), its encodings.
     worklist: list[tuple[str, np.ndarray | None, np.ndarray | None, str]] = [(text, None, None, "")]
     while worklist:
@@ -82,9 +83,10 @@ def scan_text(text: str, most_unpacked: int = MOST_UNPACKED) -> list[dict]:
             if inner is None:
                 spans.setdefault(("unscanned", int(a[0]), int(b[0])), f"{names}/{name}".strip("/"))
                 continue
-            if inner in seen:
+            placed = inner, int(a[0]), int(b[-1])
+            if placed in seen:
                 continue
-            seen.add(inner)
+            seen.add(placed)
             path = f"{names}/{name}".strip("/")
             for kind, x, y in _plain_secrets(inner):
                 spans.setdefault((kind, int(a[x]), int(b[y - 1])), path)
