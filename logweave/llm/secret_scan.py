@@ -23,6 +23,7 @@ import gzip
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,9 +41,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _HINT = re.compile(r"(?:passw|secret|token|api_?key)", re.I | re.A)
 
-_URL = re.compile(r"(?:[^\s%]*%[0-9A-Fa-f]{2})+[^\s%]*")
+# No secret goes past the end of a line, so a line is decoded as a whole.
+_URL = re.compile(r"^[^\n]*%[0-9A-Fa-f]{2}[^\n]*", re.M)
 _URL_PART = re.compile(r"((?:%[0-9A-Fa-f]{2})+)")
-_UNICODE = re.compile(r"(?:[^\s\\]*\\u[0-9A-Fa-f]{4})+[^\s\\]*")
+_UNICODE = re.compile(r"^[^\n]*\\u[0-9A-Fa-f]{4}[^\n]*", re.M)
 _UNICODE_PART = re.compile(r"((?:\\u[0-9A-Fa-f]{4})+)")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}")
 
@@ -74,9 +76,10 @@ def scan_text(text: str, most_unpacked: int = MOST_UNPACKED) -> list[dict]:
     spans = {(kind, a, b): "" for kind, a, b in _plain_secrets(text)}
     seen = set()
     # Each layer: its content, the original start and end of every character (None for the text itself), its encodings.
-    worklist: list[tuple[str, np.ndarray | None, np.ndarray | None, str]] = [(text, None, None, "")]
+    # Layers within fewer encodings come first and name the secrets they share with others.
+    worklist: deque[tuple[str, np.ndarray | None, np.ndarray | None, str]] = deque([(text, None, None, "")])
     while worklist:
-        outer, starts, ends, names = worklist.pop()
+        outer, starts, ends, names = worklist.popleft()
         for name, inner, a, b in _layers(outer, most_unpacked):
             if starts is not None:
                 a, b = starts[a], ends[b - 1]
@@ -147,7 +150,7 @@ def _layers(text: str, most_unpacked: int) -> Iterator[tuple[str, str | None, np
 
 
 def _unescaped(match: re.Match, part: re.Pattern, decode) -> tuple[str, np.ndarray, np.ndarray]:
-    """A run with its escapes decoded. Characters of one group of escapes share the group's span."""
+    """A line with its escapes decoded. Characters of one group of escapes share the group's span."""
     out, starts, ends, at = [], [], [], match.start()
     for piece in part.split(match[0]):
         inner = decode(piece) if part.fullmatch(piece) else piece
