@@ -9,8 +9,14 @@ copy of an encoded secret is reported.
 
 Each decoded character keeps the span of the original text it came from, so
 every secret is reported by where it stands in the text itself. Compressed
-layers map to their whole encoded span. A layer that unpacks to more than
-``most_unpacked`` bytes is not scanned but reported as ``unscanned``.
+layers map to their whole encoded span. They are unpacked as often as they were
+packed and scanned piece by piece, whatever their size. Pieces end where no
+secret or encoding can go on. Only if there is no such place in
+``most_unpacked`` bytes, a piece ends within a run: its secrets are still found,
+but what is compressed in it may not be, so it is reported as ``unscanned`` too.
+
+Unpacked bytes count as one character each. All that is searched for is ASCII,
+so neither other encodings nor damaged or binary parts hide a secret.
 
 Null and empty texts hold nothing. Every row counts for itself.
 """
@@ -19,12 +25,11 @@ from __future__ import annotations
 
 import base64
 import binascii
-import gzip
-import io
+import hashlib
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +53,13 @@ _UNICODE = re.compile(r"^[^\n]*\\u[0-9A-Fa-f]{4}[^\n]*", re.M)
 _UNICODE_PART = re.compile(r"((?:\\u[0-9A-Fa-f]{4})+)")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}")
 
+_COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
+# The last byte that is part of neither a secret nor an encoding.
+_LAST_BREAK = re.compile(rb".*[^A-Za-z0-9+/_.=\x20\"':%\\-]", re.S)
+_BEFORE_BASE64 = re.compile(rb".*[^A-Za-z0-9+/_-]", re.S)
+CHUNK_BYTES = 1 << 18
+OVERLAP = 1 << 10
+
 FOUND = "doc_id long, spans array<struct<kind:string,start:long,end:long,layer:string>>"
 _FOUND = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([
     ("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layer", pa.string())])))])
@@ -73,30 +85,58 @@ def secrets(docs: DataFrame, most_unpacked: int = MOST_UNPACKED) -> DataFrame:
 
 def scan_text(text: str, most_unpacked: int = MOST_UNPACKED) -> list[dict]:
     """All secrets of one text and of the layers within it."""
-    spans = {(kind, a, b): "" for kind, a, b in _plain_secrets(text)}
-    seen = set()
-    # Each layer: its content, the original start and end of every character (None for the text itself), its encodings.
+    spans: dict[tuple[str, int, int], str] = {}
+    seen: set = set()
+    # Unpacked pieces are scanned to the end one by one, so that only one of each compressed layer is held.
+    scans = [_scan(text, None, "", most_unpacked, spans, seen)]
+    while scans:
+        piece = next(scans[-1], None)
+        if piece:
+            scans.append(_scan(*piece, most_unpacked, spans, seen))
+        else:
+            scans.pop()
+    order = {kind: k for k, kind in enumerate(KINDS)}
+    return [{"kind": k, "start": a, "end": b, "layer": layer} for (k, a, b), layer in sorted(
+        spans.items(), key=lambda s: (s[0][1], order.get(s[0][0], len(KINDS)), s[0][2]))]
+
+
+def _scan(text: str, place: tuple[int, int] | None, encodings: str, most_unpacked: int,
+          spans: dict, seen: set) -> Iterator[tuple[str, tuple[int, int], str]]:
+    """Add the secrets of a text and its layers to ``spans``; all of them stand at ``place`` if it is given.
+
+    Yields what compressed layers hold, to be scanned likewise: each piece, its place and its encodings.
+    """
+
+    def is_new(layer: str | bytes, where: tuple[int, int]) -> bool:
+        content = layer if isinstance(layer, bytes) else layer.encode("utf-8", "surrogatepass")
+        key = type(layer), hashlib.blake2b(content, digest_size=16).digest(), where
+        known = len(seen)
+        seen.add(key)
+        return len(seen) > known
+
+    # Each layer: its content, the original start and end of every character (None if they are not needed), its encodings.
     # Layers within fewer encodings come first and name the secrets they share with others.
-    worklist: deque[tuple[str, np.ndarray | None, np.ndarray | None, str]] = deque([(text, None, None, "")])
+    worklist: deque[tuple[str, np.ndarray | None, np.ndarray | None, str]] = deque([(text, None, None, encodings)])
     while worklist:
         outer, starts, ends, names = worklist.popleft()
-        for name, inner, a, b in _layers(outer, most_unpacked):
+        for kind, x, y in _plain_secrets(outer):
+            where = place or ((x, y) if starts is None else (int(starts[x]), int(ends[y - 1])))
+            spans.setdefault((kind, *where), names)
+        for name, inner, a, b in _layers(outer, place is None):
             if starts is not None:
                 a, b = starts[a], ends[b - 1]
-            if inner is None:
-                spans.setdefault(("unscanned", int(a[0]), int(b[0])), f"{names}/{name}".strip("/"))
+            where = place or (int(a[0]), int(b[-1]))
+            if not is_new(inner, where):
                 continue
-            placed = inner, int(a[0]), int(b[-1])
-            if placed in seen:
-                continue
-            seen.add(placed)
             path = f"{names}/{name}".strip("/")
-            for kind, x, y in _plain_secrets(inner):
-                spans.setdefault((kind, int(a[x]), int(b[y - 1])), path)
-            worklist.append((inner, a, b, path))
-    order = {kind: k for k, kind in enumerate(KINDS)}
-    return [{"kind": k, "start": a, "end": b, "layer": layer} for (k, a, b), layer in sorted(
-        spans.items(), key=lambda s: (s[0][1], order.get(s[0][0], len(KINDS)), s[0][2]))]
+            if isinstance(inner, str):
+                worklist.append((inner, *((a, b) if place is None else (None, None)), path))
+                continue
+            for piece in _unpacked(inner, most_unpacked):
+                if piece is None:
+                    spans.setdefault(("unscanned", *where), path)
+                elif is_new(piece, where):
+                    yield piece, where, path
 
 
 def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -111,8 +151,11 @@ def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _layers(text: str, most_unpacked: int) -> Iterator[tuple[str, str | None, np.ndarray, np.ndarray]]:
-    """The decoded layers right within a text, with the start and end in it of each decoded character."""
+def _layers(text: str, placed: bool) -> Iterator[tuple[str, str | bytes, np.ndarray | None, np.ndarray | None]]:
+    """The decoded layers right within a text, with the start and end in it of each decoded character if ``placed``.
+
+    A layer of bytes is compressed and has only one start and end.
+    """
     if "%" in text:
         for m in _URL.finditer(text):
             yield "url", *_unescaped(m, _URL_PART, lambda part: bytes.fromhex(part.replace("%", "")).decode("utf-8", "replace"))
@@ -127,26 +170,11 @@ def _layers(text: str, most_unpacked: int) -> Iterator[tuple[str, str | None, np
             raw = base64.b64decode(packed + "=" * (-len(packed) % 4))
         except binascii.Error:
             continue
-        name, content = "base64", raw
-        if raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 2 and (raw[0] * 256 + raw[1]) % 31 == 0:
-            name, content = "base64/compressed", _unpacked(raw, most_unpacked)
-            if content is None:
-                yield name, None, np.array([m.start()]), np.array([m.end()])
-                continue
-        try:
-            inner = (content or raw).decode()
-        except UnicodeDecodeError:
-            continue
-        if not inner or not all(c.isprintable() or c.isspace() for c in inner):
-            continue
-        if name == "base64":
-            # Three bytes come from four characters.
-            sizes = np.array([len(c.encode()) for c in inner])
-            last = np.cumsum(sizes)
-            a, b = m.start() + (last - sizes) * 4 // 3, m.start() + -(-last * 4 // 3)
-        else:
-            a, b = np.full(len(inner), m.start()), np.full(len(inner), m.end())
-        yield name, inner, a, b
+        last = np.arange(1, len(raw) + 1) if placed else None
+        # Three bytes come from four characters.
+        yield "base64", raw.decode("latin-1"), *((m.start() + (last - 1) * 4 // 3, m.start() + -(-last * 4 // 3)) if placed else (None, None))
+        if _COMPRESSED.match(raw):
+            yield "base64/compressed", raw, np.array([m.start()]), np.array([m.end()])
 
 
 def _unescaped(match: re.Match, part: re.Pattern, decode) -> tuple[str, np.ndarray, np.ndarray]:
@@ -162,14 +190,85 @@ def _unescaped(match: re.Match, part: re.Pattern, decode) -> tuple[str, np.ndarr
     return "".join(out), np.concatenate(starts), np.concatenate(ends)
 
 
-def _unpacked(raw: bytes, most: int) -> bytes | None:
-    """The unpacked content: empty if it is damaged, None if there is more than ``most`` of it."""
-    try:
-        if raw[:1] == b"\x78":
-            unpack = zlib.decompressobj()
-            content = unpack.decompress(raw, most + 1)
-        else:
-            content = gzip.GzipFile(fileobj=io.BytesIO(raw)).read(most + 1)
-    except (OSError, EOFError, zlib.error):
-        return b""
-    return None if len(content) > most else content
+def _unpacked(raw: bytes, longest: int) -> Iterator[str | None]:
+    """The content of compressed bytes in pieces, then the content of that if it is compressed as well, and so on.
+
+    None follows a piece that ends within a run of more than ``longest`` bytes.
+    """
+    known, depth = set(), 0
+    while True:
+        depth += 1
+        content: Iterable[bytes] = [raw]
+        for _ in range(depth):
+            content = _inflated(content)
+        head, digest = bytearray(), hashlib.blake2b()
+
+        def noted(chunks: Iterable[bytes]) -> Iterator[bytes]:
+            for chunk in chunks:
+                head.extend(chunk[:2] if len(head) < 2 else b"")
+                digest.update(chunk)
+                yield chunk
+
+        yield from _pieces(noted(content), longest)
+        # Some files unpack to themselves.
+        if not _COMPRESSED.match(head) or digest.digest() in known:
+            return
+        known.add(digest.digest())
+
+
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of gzip or zlib data, up to where the data is damaged."""
+    unpack = zlib.decompressobj(47)
+    for chunk in chunks:
+        for at in range(0, len(chunk), CHUNK_BYTES):
+            part = chunk[at:at + CHUNK_BYTES]
+            while True:
+                before = unpack.copy()
+                try:
+                    content = unpack.decompress(part, CHUNK_BYTES)
+                except zlib.error:
+                    yield from _before_damage(before, part)
+                    return
+                if content:
+                    yield content
+                if unpack.eof:
+                    # Another compressed file may follow.
+                    part, unpack = unpack.unused_data, zlib.decompressobj(47)
+                    if not part:
+                        break
+                else:
+                    part = unpack.unconsumed_tail
+                    if len(content) < CHUNK_BYTES:
+                        break
+
+
+def _before_damage(unpack, part: bytes) -> Iterator[bytes]:
+    for k in range(len(part)):
+        try:
+            yield unpack.decompress(part[k:k + 1])
+        except zlib.error:
+            return
+
+
+def _pieces(chunks: Iterable[bytes], longest: int) -> Iterator[str | None]:
+    """The bytes of all chunks as texts that end where no secret or encoding can go on, or after ``longest`` bytes."""
+    held, size = [], 0
+    for chunk in chunks:
+        end = _LAST_BREAK.match(chunk)
+        if end:
+            yield b"".join([*held, chunk[:end.end()]]).decode("latin-1")
+            held, size = [], 0
+            chunk = chunk[end.end():]
+        held.append(chunk)
+        size += len(chunk)
+        if size > longest:
+            run = b"".join(held)
+            yield run.decode("latin-1")
+            yield None
+            # The next piece starts a little earlier, and within base64 at a group of four characters.
+            before = _BEFORE_BASE64.match(run)
+            start, again = before.end() if before else 0, max(0, len(run) - OVERLAP)
+            held = [run[again - (again - start) % 4 if start < again else again:]]
+            size = len(held[0])
+    if size:
+        yield b"".join(held).decode("latin-1")
