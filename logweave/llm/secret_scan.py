@@ -16,7 +16,8 @@ secret or encoding can go on. Only if there is no such place in
 but what is compressed in it may not be, so it is reported as ``unscanned`` too.
 
 Unpacked bytes count as one character each. All that is searched for is ASCII,
-so neither other encodings nor damaged or binary parts hide a secret.
+so neither other encodings nor damaged or binary parts hide a secret. Compressed
+bytes are scanned as they are too, as some texts only look compressed.
 
 Null and empty texts hold nothing. Every row counts for itself.
 """
@@ -24,7 +25,6 @@ Null and empty texts hold nothing. Every row counts for itself.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -51,7 +51,8 @@ _URL = re.compile(r"^[^\n]*%[0-9A-Fa-f]{2}[^\n]*", re.M)
 _URL_PART = re.compile(r"((?:%[0-9A-Fa-f]{2})+)")
 _UNICODE = re.compile(r"^[^\n]*\\u[0-9A-Fa-f]{4}[^\n]*", re.M)
 _UNICODE_PART = re.compile(r"((?:\\u[0-9A-Fa-f]{4})+)")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{16,}|[A-Za-z0-9_-]{16,})={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_ALPHABETS = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}"), re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
 
 _COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
 # The last byte that is part of neither a secret nor an encoding.
@@ -162,14 +163,11 @@ def _layers(text: str, placed: bool) -> Iterator[tuple[str, str | bytes, np.ndar
     if "\\u" in text:
         for m in _UNICODE.finditer(text):
             yield "unicode", *_unescaped(m, _UNICODE_PART, lambda part: bytes.fromhex(part.replace("\\u", "")).decode("utf-16-be", "replace"))
-    for m in _BASE64.finditer(text):
+    for m in _base64_runs(text):
         packed = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(packed) % 4 == 1:
-            continue
-        try:
-            raw = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        except binascii.Error:
-            continue
+        # A single character after the last group of four holds no whole byte.
+        packed = packed[:len(packed) - (len(packed) % 4 == 1)]
+        raw = base64.b64decode(packed + "=" * (-len(packed) % 4))
         last = np.arange(1, len(raw) + 1) if placed else None
         # Three bytes come from four characters.
         yield "base64", raw.decode("latin-1"), *((m.start() + (last - 1) * 4 // 3, m.start() + -(-last * 4 // 3)) if placed else (None, None))
@@ -177,6 +175,16 @@ def _layers(text: str, placed: bool) -> Iterator[tuple[str, str | bytes, np.ndar
             yield "base64/compressed", raw, np.array([m.start()]), np.array([m.end()])
 
 
+def _base64_runs(text: str) -> Iterator[re.Match]:
+    """Runs of base64 in the standard or the URL-safe alphabet; where the signs of both are mixed, the runs of each."""
+    for m in _BASE64.finditer(text):
+        if ("+" in m[0] or "/" in m[0]) and ("-" in m[0] or "_" in m[0]):
+            for alphabet in _ALPHABETS:
+                yield from alphabet.finditer(text, m.start(), m.end())
+        else:
+            yield m
+
+
 def _unescaped(match: re.Match, part: re.Pattern, decode) -> tuple[str, np.ndarray, np.ndarray]:
     """A line with its escapes decoded. Characters of one group of escapes share the group's span."""
     out, starts, ends, at = [], [], [], match.start()
