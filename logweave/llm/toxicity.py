@@ -6,8 +6,9 @@ the rates of capitals, punctuation and disguised spellings such as ``1d10t``.
 An isotonic regression on other labelled texts turns the trees' output into
 a calibrated chance.
 
-Labelled texts are divided by a hash of their ``doc_id``: one part teaches the
-words, one the trees and one the calibration. Null texts count as empty, which
+The labelled texts of each class are divided in the order of a hash of their
+``doc_id``: one part teaches the words, one the trees and one the calibration.
+If a class has too few texts for that, trees and calibration share theirs. Null texts count as empty, which
 get the score of a text without any of the signs. Where the labels name only
 one class, or no labelled text exists, every score is the share of toxic
 labels (0 without labels).
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm import words
@@ -40,6 +41,9 @@ SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine ihr euch tu
 NEAR_WORDS = 5
 # Labelled texts beyond this number are left out of the fit, chosen by a hash of their id.
 MOST_TRAINING_ROWS = 20_000
+# So many texts of the rarer class are kept if there are as many, even if that is more than its share.
+LEAST_OF_A_CLASS = 1_000
+LEAST_OF_A_LEAF = 3
 MOST_LEARNED_WORDS = 200
 LEAST_TEXTS_OF_A_WORD = 5
 
@@ -61,31 +65,51 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_training_rows: int = MOST_
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").cast("double").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_training_rows)
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(3))
-    labelled = materialize(texts.join(F.broadcast(chosen), "doc_id").withColumn("part", part), "labelled-texts")
+    chosen = _chosen(known, most_training_rows)
+    labelled = materialize(texts.join(F.broadcast(chosen), "doc_id"), "labelled-texts")
+    # Ranks start at 1, so the trees get the first text of each class, the calibration the second and the words the third.
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    parts = materialize(labelled.select("doc_id", "label", "weight").distinct().withColumn("part", rank % 3), "labelled-parts")
 
-    learned = _learned_words(labelled.where("part = 0"))
+    learned = _learned_words(labelled.join(F.broadcast(parts.where("part = 0").select("doc_id")), "doc_id"))
     count_signs = _features(learned)
-    seen = materialize(labelled.where("part > 0").mapInArrow(
-        count_signs, "doc_id long, signs array<double>").join(F.broadcast(chosen), "doc_id").withColumn("part", part), "labelled-signs")
-    seen = seen.select("label", "part", array_to_vector("signs").alias("features"))
+    seen = materialize(labelled.select("doc_id", "text").mapInArrow(count_signs, "doc_id long, signs array<double>").join(
+        F.broadcast(parts.where("part > 0")), "doc_id"), "labelled-signs")
+    seen = seen.select("label", "weight", "part", array_to_vector("signs").alias("features"))
     classes = {(r["part"], r["label"]): r["count"] for r in seen.groupBy("part", "label").count().collect()}
-    if len(classes) < 4:
+    if len({label for _, label in classes}) < 2:
         toxic = sum(n for (_, label), n in classes.items() if label)
         score = F.lit(toxic / max(1, sum(classes.values())))
         return texts.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
-
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, minInstancesPerNode=3).fit(seen.where("part = 1"))
+    training, calibrating = (seen.where("part = 1"), seen.where("part = 2")) if len(classes) == 4 else (seen, seen)
+
+    # A class with fewer texts than a leaf must hold would never get a leaf of its own, so its texts are repeated.
+    counted = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
+    few = [label for label, n in counted.items() if n < LEAST_OF_A_LEAF]
+    times = F.when(F.col("label").isin(few), LEAST_OF_A_LEAF).otherwise(1)
+    training = training.withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=7, minInstancesPerNode=LEAST_OF_A_LEAF).fit(training)
     chance = vector_to_array("probability")[1]
-    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(
-        trees.transform(seen.where("part = 2")).select("label", chance.alias("chance")))
+    calibration = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score", weightCol="weight").fit(
+        trees.transform(calibrating).select("label", "weight", chance.alias("chance")))
     signs = texts.mapInArrow(count_signs, "doc_id long, signs array<double>")
     rated = trees.transform(signs.select("doc_id", array_to_vector("signs").alias("features"))).select("doc_id", chance.alias("chance"))
     score = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
     return calibration.transform(rated).select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
+def _chosen(known: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` labelled ids, with the number of labels of its class that each stands for as ``weight``."""
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    if sum(sizes.values()) <= most or len(sizes) < 2:
+        return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("weight", F.lit(1.0))
+    rare, common = sorted(sizes, key=sizes.get)
+    kept = min(sizes[rare], max(most * sizes[rare] // sum(sizes.values()), min(LEAST_OF_A_CLASS, most // 2)))
+    rows = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).withColumn(
+        "weight", F.lit(sizes[label] / n)) for label, n in ((rare, kept), (common, min(sizes[common], most - kept)))]
+    return rows[0].union(rows[1])
+
+
 def _learned_words(labelled: DataFrame) -> list[str]:
     """The words that tell toxic texts best from others: far more frequent in them, and in several texts."""
     sizes = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("toxic")).first()
