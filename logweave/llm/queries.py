@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    contamination, near_duplicates, packing, personal_data, secret_scan, section_tokens, sharding, token_files, toxicity, vector_duplicates,
+    contamination, importance, main_text, near_duplicates, packing, periodic_runs, personal_data, secret_scan, section_tokens, sharding,
+    token_files, toxicity, vector_duplicates,
 )
 from logweave.sources.workspace import run_folder
 
@@ -92,6 +93,29 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn for reading like the benchmark's texts, with the weights of all."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the one with most periods, and checksums of all and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    # Runs come by start, then period, so the first of equals stays; lengths and periods are compared as exact fractions.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def _count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
