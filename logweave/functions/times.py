@@ -47,3 +47,8 @@ def utc_micros(col: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """end minus start in seconds, exact to the microsecond, as a double."""
     return F.timestamp_diff("MICROSECOND", as_column(start), as_column(end)) / F.lit(1_000_000.0)
+
+
+def from_micros(col: Column | str) -> Column:
+    """The zoneless timestamp of microseconds since 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", as_column(col), _epoch())

@@ -1,19 +1,27 @@
-"""The warehouse session table: repeats, and loads that never duplicate rows.
+"""The warehouse session table: repeats, loads that never duplicate rows, and restating it under new names.
 
-The store is kept as a Parquet table partitioned by ``day`` (the start date
-of each session). A load replaces whole days: Spark's dynamic partition
-overwrite stages the new files and swaps in only the partitions present in
-the written data, so readers of other days are never disturbed and a load
-of the same sessions twice leaves the same table.
+The store is kept in one part for each ``day``, the start date of its
+sessions, and changes in one step (see :mod:`logweave.sources.versions`). A
+load replaces the days it covers and leaves the files of all others alone, so
+loading the same sessions twice leaves the same table. Restating replaces the
+whole table; readers see the old sessions or the new ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.times import from_micros, ntz_micros
+from logweave.operators import clean, enrich
+from logweave.operators.intervals import US, join_stretches
 from logweave.operators.reports import distinct_sessions
-from logweave.operators.sessions import SESSION_TIME_COLUMNS
+from logweave.operators.sessions import DEFAULT_GAP_SECONDS, KEYS, SESSION_TIME_COLUMNS
+from logweave.sources.versions import Version, VersionedTable
+from logweave.sources.workspace import materialize
+
+STORED_SESSIONS = ("email STRING, clear_names STRING, session_id BIGINT, session_start TIMESTAMP_NTZ, "
+                   "session_end TIMESTAMP_NTZ, requests BIGINT, session_time DOUBLE")
 
 
 def dedupe_store(store: DataFrame) -> DataFrame:
@@ -59,6 +67,45 @@ def merge_into_store(store: DataFrame, sessions: DataFrame) -> DataFrame:
     return kept.unionByName(with_day(sessions))
 
 
-def load_into_store(store_path: str, sessions: DataFrame) -> None:
-    """Replace the days that ``sessions`` covers in the day-partitioned store at ``store_path``."""
-    write_by_day(sessions, store_path)
+def session_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The session store at ``root``, in one part for each start day."""
+    return VersionedTable(spark, root, STORED_SESSIONS)
+
+
+def load_sessions(table: VersionedTable, sessions: DataFrame) -> Version:
+    """Replace the days that ``sessions`` covers, all in one step; other days keep their files."""
+    return table.commit(table.write(with_day(sessions), ("day",)))
+
+
+def backwards(store: DataFrame) -> DataFrame:
+    """Stored sessions that end before they start, each once."""
+    return store.where("session_end < session_start").select(*SESSION_TIME_COLUMNS).distinct()
+
+
+def restated_sessions(store: DataFrame, cache: DataFrame, blocklist: DataFrame,
+                      gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Stored sessions under today's names: repeats, noise and blocklisted names gone, and ids without holes.
+
+    A destination that is an IP in ``cache`` gets its organization. Sessions of
+    one user and name that then overlap or lie within the gap become one.
+    Sessions that end before they start are left out, see :func:`backwards`.
+    """
+    facts = (store.where("session_end >= session_start")
+             .select(*KEYS, "session_start", "session_end", "requests").distinct()
+             .withColumnRenamed("clear_names", "domain"))
+    named = clean.drop_blocklisted(clean.drop_keyword_noise(enrich.name_destinations(facts, cache)), blocklist)
+    spans = named.select(*KEYS, "requests", ntz_micros("session_start").alias("first_us"), ntz_micros("session_end").alias("last_us"))
+    joined = join_stretches(spans, KEYS, gap_seconds, ["requests"])
+    place = F.row_number().over(Window.partitionBy(*KEYS).orderBy("first_us"))
+    return joined.select(
+        *KEYS, (place - 1).cast("long").alias("session_id"), from_micros("first_us").alias("session_start"),
+        from_micros("last_us").alias("session_end"), "requests",
+        ((F.col("last_us") - F.col("first_us")) / F.lit(float(US))).alias("session_time"))
+
+
+def restate(table: VersionedTable, cache: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Replace the stored sessions by the restated ones, in one step; returns the quarantined rows, written to a table."""
+    store = table.read()
+    quarantine = materialize(backwards(store), "backward-sessions")
+    table.commit(table.write(with_day(restated_sessions(store, cache, blocklist)), ("day",)), replace=True)
+    return quarantine

@@ -126,16 +126,20 @@ class LogRun:
     @cached_property
     def all_sessions(self) -> DataFrame:
         """Every session with its length, short ones included."""
-        return sessions.session_duration(sessions.aggregate_sessions(self.after_blocklist))
+        return sessions.session_duration(sessions.aggregate_sessions(self.replayed_hits, dedupe_key="line_id"))
 
     @cached_property
-    def kept(self) -> DataFrame:
-        """Kept sessions, computed from the raw log with replays removed in the session shuffle."""
+    def replayed_hits(self) -> DataFrame:
+        """Cleaned hits of the stored log with replayed copies kept, for steps that remove them in their own shuffle."""
         named = enrich.name_destinations(self.raw_hits, self.cache)
         cleaned = clean.drop_keyword_noise(
             clean.normalize_names(named, self.rules, self.keywords, self.depth), self.keywords)
-        keep = clean.drop_blocklisted(cleaned, self.inputs.blocklist)
-        return sessions.sessionize(keep, dedupe_key="line_id")
+        return clean.drop_blocklisted(cleaned, self.inputs.blocklist)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Kept sessions, computed from the raw log with replays removed in the session shuffle."""
+        return sessions.sessionize(self.replayed_hits, dedupe_key="line_id")
 
     def noisy(self, column: str):
         return is_noisy(column, self.keywords)

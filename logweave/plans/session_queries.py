@@ -31,7 +31,7 @@ SESSION_INPUT_SQL = S.with_chain(
 
 def hit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with the seconds since the previous hit of its key."""
-    return sessions.hit_gaps(LogRun(spark, folder).after_blocklist)
+    return sessions.hit_gaps(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
 
 
 HIT_GAPS_SQL = S.with_chain("SELECT email, clear_names, datetime, time_diff FROM all_sessions_gaps")
@@ -39,7 +39,7 @@ HIT_GAPS_SQL = S.with_chain("SELECT email, clear_names, datetime, time_diff FROM
 
 def session_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with ``new_session``: is its gap over 15 s?"""
-    return sessions.session_breaks(LogRun(spark, folder).after_blocklist)
+    return sessions.session_breaks(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
 
 
 SESSION_BREAKS_SQL = S.with_chain(
@@ -48,7 +48,7 @@ SESSION_BREAKS_SQL = S.with_chain(
 
 def session_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with its session id, the running count of breaks of its key."""
-    return sessions.session_ids(LogRun(spark, folder).after_blocklist)
+    return sessions.session_ids(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
 
 
 SESSION_IDS_SQL = S.with_chain("SELECT email, clear_names, datetime, session_id FROM all_sessions_ids")
@@ -56,7 +56,7 @@ SESSION_IDS_SQL = S.with_chain("SELECT email, clear_names, datetime, session_id
 
 def aggregate_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Every session, short ones included: first hit, last hit and hit count."""
-    return sessions.aggregate_sessions(LogRun(spark, folder).after_blocklist).select(*SESSION_COLUMNS)
+    return LogRun(spark, folder).all_sessions.select(*SESSION_COLUMNS)
 
 
 AGGREGATE_SESSIONS_SQL = S.with_chain(
