@@ -1,50 +1,51 @@
 """Sessions kept up to date run by run, carrying every session of every key as state.
 
-Each run reads only the lines that arrived since the last run plus the state
-the last run saved: every session so far, short ones included, as
-``email, clear_names, first_us, last_us, session_start, session_end,
-requests``. A late hit can only extend a session or join neighbouring ones,
-never split one, so a run
+Each run reads only the lines that arrived since the last run plus the part
+of the state that they can change. The state holds every session so far,
+short ones included, in parts by the day a session starts and a bucket of its
+key. A late hit can only extend a session or join neighbouring ones, never
+split one, so a run
 
 1. cleans its new lines into keyed hits, with replays of a line removed
    (copies of a line arrive together, in the same run);
 2. cuts those hits into pieces per key and time bucket, exactly as the batch
    job does, so a hot key's new hits are reduced in many tasks;
-3. merges, for the keys that got new hits only, the stored sessions with the
-   new pieces: ordered by first time, a piece starts a new session when it
-   begins more than the gap after the latest end seen so far in the key;
-4. saves the untouched sessions and the merged ones as the next state
-   version, next to the previous one, which is never changed.
-
-A version is written to a new attempt folder and only then recorded in the
-state's commit log, a Parquet table of ``label, path, committed_at`` with one
-small file per commit. A run that dies before its commit leaves an attempt
-that nothing points to; a rerun writes a fresh attempt beside it, so a crash
-never blocks the next run and no folder is ever replaced or removed.
+3. reads the state's parts whose sessions reach within the gap of a piece of
+   their bucket, and joins sessions and pieces that lie at most the gap apart;
+4. writes those parts anew and commits them under the run's label, in one
+   step (see :mod:`logweave.sources.versions`). All other parts keep their
+   files.
+
+A run that dies before its commit has changed nothing and is simply repeated;
+a run whose label is already committed does nothing.
 
 The kept sessions are the state's sessions of at least ``min_seconds``;
 ``session_id`` is the position of a session among all sessions of its key,
-because every session after the first starts with a break. A run whose label
-is already committed does nothing, so repeating a finished run is a no-op.
+because every session after the first starts with a break.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.times import from_micros
 from logweave.operators import clean, enrich, parse, sessions
+from logweave.operators.intervals import US, join_stretches
 from logweave.operators.sessions import DEFAULT_BUCKET_SECONDS, DEFAULT_GAP_SECONDS, KEYS
 from logweave.plans.job import JobInputs
+from logweave.sources.versions import Version, VersionedTable
+from logweave.sources.workspace import materialize
+
+STATE = "email STRING, clear_names STRING, first_us BIGINT, last_us BIGINT, requests BIGINT"
+DAY_US = 86_400 * US
+# Parts of the state for each day; more keep a run's rewriting smaller where few users are active.
+KEY_BUCKETS = 8
 
-STATE_COLUMNS = (*KEYS, "first_us", "last_us", "session_start", "session_end", "requests")
-STATE_SCHEMA = ("email STRING, clear_names STRING, first_us BIGINT, last_us BIGINT, "
-                "session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT")
+
+def session_state(spark: SparkSession, root: str) -> VersionedTable:
+    """The state at ``root``."""
+    return VersionedTable(spark, root, STATE)
 
 
 def keyed_hits_of(lines: DataFrame, inputs: JobInputs) -> DataFrame:
@@ -61,78 +62,54 @@ def new_pieces(hits: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS,
     staged = sessions._bucketed(hits, bucket_seconds, "line_id")
     pieces = sessions._pieces(sessions._local(staged, gap_seconds))
     return pieces.select(*KEYS, F.col("_p_first").alias("first_us"), F.col("_p_last").alias("last_us"),
-                         F.col("_p_start").alias("session_start"), F.col("_p_end").alias("session_end"),
                          F.col("_p_n").alias("requests"))
 
 
-def merge_sessions(state: DataFrame, pieces: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """The next state: stored sessions of untouched keys as they are, touched keys merged with the pieces."""
-    touched = pieces.select(*KEYS).distinct()
-    untouched = state.join(touched, list(KEYS), "left_anti")
-    candidates = state.join(touched, list(KEYS), "left_semi").unionByName(pieces)
-    w = Window.partitionBy(*KEYS).orderBy("first_us", "last_us")
-    latest_end = F.max("last_us").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap_us = int(round(gap_seconds * 1_000_000))
-    starts = F.coalesce((F.col("first_us") - latest_end) > F.lit(gap_us), F.lit(False)).cast("long")
-    runs = candidates.withColumn("_run", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy(*KEYS, "_run").agg(
-        F.min("first_us").alias("first_us"),
-        F.max("last_us").alias("last_us"),
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("requests").alias("requests"),
-    ).drop("_run")
-    return untouched.select(*STATE_COLUMNS).unionByName(merged.select(*STATE_COLUMNS))
-
-
-def kept_sessions(state: DataFrame, min_seconds: float = 1.0) -> DataFrame:
-    """Sessions of the state with their ids and lengths, those under ``min_seconds`` dropped."""
-    w = Window.partitionBy(*KEYS).orderBy("first_us")
-    numbered = state.withColumn("session_id", (F.row_number().over(w) - 1).cast("long"))
-    timed = sessions.session_duration(numbered)
-    return sessions.filter_sessions(timed, min_seconds).select(*sessions.SESSION_TIME_COLUMNS)
-
-
-def _commit_log(state_root: str) -> str:
-    return os.path.join(state_root, "commits")
-
-
-def committed_version(spark: SparkSession, state_root: str, label: str) -> str | None:
-    """The path of the first committed version of ``label``, or None if no run committed it."""
-    try:
-        log = spark.read.parquet(_commit_log(state_root))
-    except AnalysisException:
-        return None
-    first = log.where(F.col("label") == label).orderBy("committed_at", "path").select("path").limit(1).collect()
-    return first[0]["path"] if first else None
+def _placed(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with the part of the state they belong to."""
+    return rows.withColumn("day", F.floor(F.col("first_us") / DAY_US)).withColumn("bucket", F.pmod(F.xxhash64(*KEYS), F.lit(buckets)))
 
 
-def commit_version(spark: SparkSession, state_root: str, label: str, path: str) -> None:
-    """Record ``path`` as the version of ``label``: one appended row, visible only once its write commits."""
-    row = [(label, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, "label STRING, path STRING, committed_at TIMESTAMP_NTZ") \
-        .coalesce(1).write.mode("append").parquet(_commit_log(state_root))
+def _touched(pieces: DataFrame, state: Version, gap_seconds: float) -> list[str]:
+    """The state's parts with sessions that may lie within the gap of a new piece.
 
-
-def read_state(spark: SparkSession, path: str | None) -> DataFrame:
-    if path is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(path)
+    The driver gets one row for each bucket and day with new pieces, and
+    compares it with the time each part reaches to.
+    """
+    gap_us = int(round(gap_seconds * US))
+    spans = pieces.groupBy("day", "bucket").agg(F.min("first_us").alias("first"), F.max("last_us").alias("last")).collect()
+    touched = []
+    for name in state.parts:
+        day, bucket = (int(value.split("=")[1]) for value in name.split("/"))
+        if any(s["bucket"] == bucket and s["last"] + gap_us >= day * DAY_US and s["first"] - gap_us <= state.counters[name] for s in spans):
+            touched.append(name)
+    return touched
 
 
-def run_increment(spark: SparkSession, lines: DataFrame, inputs: JobInputs, state_root: str,
-                  label: str, previous: str | None) -> str:
-    """Apply one run's new lines to the state version ``previous``; return the new version's path.
+def run_increment(lines: DataFrame, inputs: JobInputs, table: VersionedTable, label: str,
+                  gap_seconds: float = DEFAULT_GAP_SECONDS, buckets: int = KEY_BUCKETS) -> Version:
+    """Apply one run's new lines to the state; returns its version with ``label``.
 
-    The new version is written to a new attempt folder below ``state_root``
-    and committed under ``label``; if ``label`` is already committed the run
-    is skipped and the committed path returned.
+    ``buckets`` must stay the same for all runs over one state.
     """
-    done = committed_version(spark, state_root, label)
+    done = table.version(label)
     if done is not None:
         return done
-    target = os.path.join(state_root, "versions", f"run={label}", f"attempt={uuid.uuid4().hex[:12]}")
-    pieces = new_pieces(keyed_hits_of(lines, inputs))
-    merge_sessions(read_state(spark, previous), pieces).write.parquet(target)
-    commit_version(spark, state_root, label, target)
-    return target
+    last = table.version() or Version()
+    pieces = materialize(_placed(new_pieces(keyed_hits_of(lines, inputs), gap_seconds), buckets), "new-pieces")
+    touched = _touched(pieces, last, gap_seconds)
+    both = table.read(touched, last).unionByName(pieces.drop("day", "bucket"))
+    joined = materialize(_placed(join_stretches(both, KEYS, gap_seconds, ["requests"]), buckets), "joined-sessions")
+    reach = {f"day={r['day']}/bucket={r['bucket']}": r["last"]
+             for r in joined.groupBy("day", "bucket").agg(F.max("last_us").alias("last")).collect()}
+    parts = table.write(joined, ("day", "bucket")) if reach else {}
+    return table.commit(parts, reach, label, removed=touched, last=last)
+
+
+def kept_sessions(state: DataFrame, min_seconds: float = 1.0) -> DataFrame:
+    """Sessions of the state with their ids and lengths, those under ``min_seconds`` dropped."""
+    w = Window.partitionBy(*KEYS).orderBy("first_us")
+    numbered = state.select(
+        *KEYS, (F.row_number().over(w) - 1).cast("long").alias("session_id"), from_micros("first_us").alias("session_start"),
+        from_micros("last_us").alias("session_end"), "requests")
+    return sessions.filter_sessions(sessions.session_duration(numbered), min_seconds).select(*sessions.SESSION_TIME_COLUMNS)
