@@ -82,8 +82,8 @@ MERGE_IP_CACHE_SQL = S.with_chain("SELECT ip, org FROM refreshed", _REFRESH_CHAI
 def refresh_ip_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the cache, store it as a new JSON snapshot and return the snapshot's rows."""
     run = LogRun(spark, folder)
-    path = ip_cache.write_ip_cache(run.refreshed_cache, workspace.run_folder(spark, "ip-cache"))
-    return ip_cache.read_ip_cache(spark, path)
+    refreshed = workspace.materialize(run.refreshed_cache, "refreshed-cache")
+    return ip_cache.read_written_cache(spark, ip_cache.write_ip_cache(refreshed, workspace.run_folder(spark, "ip-cache")))
 
 
 REFRESH_IP_CACHE_SQL = MERGE_IP_CACHE_SQL
@@ -100,8 +100,7 @@ READ_IP_CACHE_SQL = S.with_chain("SELECT ip, org FROM cache", S.STORED_CACHE)
 def write_ip_cache(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored cache to a new JSON document and read it back."""
     cache = read_ip_cache(spark, folder)
-    path = ip_cache.write_ip_cache(cache, workspace.run_folder(spark, "ip-cache"))
-    return ip_cache.read_ip_cache(spark, path)
+    return ip_cache.read_written_cache(spark, ip_cache.write_ip_cache(cache, workspace.run_folder(spark, "ip-cache")))
 
 
 WRITE_IP_CACHE_SQL = READ_IP_CACHE_SQL

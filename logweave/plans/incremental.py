@@ -71,7 +71,7 @@ def _placed(rows: DataFrame, buckets: int) -> DataFrame:
 
 
 def _touched(pieces: DataFrame, state: Version, gap_seconds: float) -> list[str]:
-    """The state's parts with sessions that may lie within the gap of a new piece.
+    """The state's parts that new pieces belong to, or whose sessions may lie within the gap of one.
 
     The driver gets one row for each bucket and day with new pieces, and
     compares it with the time each part reaches to.
@@ -81,7 +81,8 @@ def _touched(pieces: DataFrame, state: Version, gap_seconds: float) -> list[str]
     touched = []
     for name in state.parts:
         day, bucket = (int(value.split("=")[1]) for value in name.split("/"))
-        if any(s["bucket"] == bucket and s["last"] + gap_us >= day * DAY_US and s["first"] - gap_us <= state.counters[name] for s in spans):
+        near = [s for s in spans if s["bucket"] == bucket and s["last"] + gap_us >= day * DAY_US]
+        if any(s["day"] == day or s["first"] - gap_us <= state.counters[name] for s in near):
             touched.append(name)
     return touched
 
@@ -99,10 +100,10 @@ def run_increment(lines: DataFrame, inputs: JobInputs, table: VersionedTable, la
     pieces = materialize(_placed(new_pieces(keyed_hits_of(lines, inputs), gap_seconds), buckets), "new-pieces")
     touched = _touched(pieces, last, gap_seconds)
     both = table.read(touched, last).unionByName(pieces.drop("day", "bucket"))
-    joined = materialize(_placed(join_stretches(both, KEYS, gap_seconds, ["requests"]), buckets), "joined-sessions")
+    parts = table.write(_placed(join_stretches(both, KEYS, gap_seconds, ["requests"]), buckets), ("day", "bucket"))
+    written = _placed(table.read(version=Version(parts=parts)), buckets)
     reach = {f"day={r['day']}/bucket={r['bucket']}": r["last"]
-             for r in joined.groupBy("day", "bucket").agg(F.max("last_us").alias("last")).collect()}
-    parts = table.write(joined, ("day", "bucket")) if reach else {}
+             for r in written.groupBy("day", "bucket").agg(F.max("last_us").alias("last")).collect()}
     return table.commit(parts, reach, label, removed=touched, last=last)
 
 

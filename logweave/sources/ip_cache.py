@@ -1,8 +1,9 @@
 """The IP-to-organization cache: one JSON object mapping IPv4 strings to names.
 
-The cache is a dimension ``(ip, org)``. On disk it is a single JSON object,
-so reading decodes it with ``from_json`` into a map and explodes it into
-rows; writing builds the object back with ``to_json`` of a map.
+The cache is a dimension ``(ip, org)``. Documents from elsewhere are decoded
+as a whole with ``from_json``. Documents written here hold one entry on each
+line, in order of IP, so they are written row by row and read by many tasks,
+and no value holds a whole cache, however many addresses it names.
 """
 
 from __future__ import annotations
@@ -41,21 +42,24 @@ def read_ip_cache(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ip_cache(cache: DataFrame, path: str) -> str:
-    """Write the cache as one JSON object document into the new folder ``path``.
+    """Write the cache as one JSON object file into the new folder ``path``; returns the path.
 
-    The object is assembled from all entries, so this is meant for caches
-    that fit in one task; ``path`` must not be the folder being read.
-    Returns the path. Non-ASCII names are written as UTF-8 text.
+    The entries are sorted by IP, with spill, and written line by line.
+    Non-ASCII names are written as UTF-8 text. ``path`` must not be the
+    folder being read, and each IP must occur once.
     """
-    doc = cache.agg(
-        F.to_json(
-            F.map_from_entries(F.sort_array(F.collect_list(F.struct("ip", "org"))))
-        ).alias("value")
-    )
-    doc.coalesce(1).write.mode("errorifexists").text(path)
+    last = cache.agg(F.max("ip")).first()[0]
+    entry = F.to_json(F.create_map("ip", "org"))
+    inner = F.substring(entry, F.lit(2), F.length(entry) - 2)
+    lines = cache.select(F.lit(1).alias("part"), "ip", F.concat(
+        F.lit("    "), inner, F.when(F.col("ip") == F.lit(last), "").otherwise(",")).alias("value"))
+    ends = cache.sparkSession.createDataFrame([(0, None, "{"), (2, None, "}")], "part INT, ip STRING, value STRING")
+    (ends.unionByName(lines).repartition(1).sortWithinPartitions("part", "ip").select("value")
+     .write.mode("errorifexists").text(path, lineSep="\n"))
     return path
 
 
-def write_cache_snapshot(cache: DataFrame, folder: str, name: str) -> str:
-    """Write the cache as a new JSON snapshot below ``folder`` and return its path."""
-    return write_ip_cache(cache, os.path.join(folder, name))
+def read_written_cache(spark: SparkSession, path: str) -> DataFrame:
+    """Load a document written by :func:`write_ip_cache`, line by line."""
+    lines = spark.read.text(path, lineSep="\n").where("value not in ('{', '}')")
+    return cache_from_documents(lines.select(F.concat(F.lit("{"), F.regexp_replace("value", ",$", ""), F.lit("}")).alias("body")))

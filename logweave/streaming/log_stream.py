@@ -97,16 +97,18 @@ def clean_stream(hits: DataFrame, inputs: JobInputs, keywords: Iterable[str] = N
 
 
 def hourly_counts(cleaned: DataFrame) -> DataFrame:
-    """Hits and distinct users per one-hour event window, emitted when the window closes."""
-    windowed = cleaned.groupBy(F.window("event_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.collect_set("email").alias("_users"),
-    )
+    """Hits and distinct users per one-hour event window, emitted when the window closes.
+
+    Hits are counted per user first and the users of an hour when it closes,
+    so the state holds one small row for each hour and user.
+    """
+    by_user = cleaned.groupBy(F.window("event_ts", "1 hour").alias("user_hour"), "email").agg(F.count(F.lit(1)).alias("hits"))
+    windowed = by_user.groupBy(F.window(F.window_time("user_hour"), "1 hour").alias("w")).agg(
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("users"))
     return windowed.select(
         F.timestamp_add("HOUR", F.floor(F.unix_seconds("w.start") / 3600).cast("int"),
                         F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))).alias("hour"),
-        "hits",
-        F.size("_users").cast("long").alias("users"),
+        "hits", "users",
     )
 
 

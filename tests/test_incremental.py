@@ -87,6 +87,10 @@ def test_only_touched_parts_are_written(spark, daily):
     assert len(before.parts) > 5
     for name in set(before.parts) - changed:
         assert os.listdir(os.path.join(state.root, after.parts[name]).removeprefix("file:"))
-    found = incremental.kept_sessions(state.read()).collect()
+    # Much later on the same day: the part's earlier sessions stay.
+    incremental.run_increment(spark.createDataFrame([_line(300, "06 20:00:00", "user1"), _line(301, "06 20:00:02", "user1")], schema),
+                              inputs, state, "evening")
+    found = incremental.kept_sessions(state.read()).orderBy("session_id").collect()
     assert [tuple(r)[2:] for r in found] == [
-        (1, dt.datetime(2026, 3, 5, 23, 59, 50), dt.datetime(2026, 3, 6, 0, 0, 9), 3, 19.0)]
+        (1, dt.datetime(2026, 3, 5, 23, 59, 50), dt.datetime(2026, 3, 6, 0, 0, 9), 3, 19.0),
+        (3, dt.datetime(2026, 3, 6, 20), dt.datetime(2026, 3, 6, 20, 0, 2), 2, 2.0)]

@@ -53,6 +53,9 @@ def test_cache_document_round_trip(spark):
     raw = open(os.path.join(path, files[0]), encoding="utf-8").read()
     assert "Каво Net" in raw and raw.strip().startswith("{")
     assert sorted(map(tuple, ip_cache.read_ip_cache(spark, path).collect())) == sorted(entries)
+    assert sorted(map(tuple, ip_cache.read_written_cache(spark, path).collect())) == sorted(entries)
+    nothing = ip_cache.write_ip_cache(cache.where("false"), new_dir())
+    assert ip_cache.read_ip_cache(spark, nothing).count() == ip_cache.read_written_cache(spark, nothing).count() == 0
     assert ip_cache.read_ip_cache(spark, new_dir()).count() == 0
 
 
