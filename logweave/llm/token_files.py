@@ -11,6 +11,9 @@ Files are written in ascending ``doc_id`` order (nulls first, stored as the
 smallest 64-bit number). Null and empty texts hold only the end token, and
 repeated rows are written once each. The list of files that
 ``write_token_files`` returns names only those of tasks that succeeded.
+
+Texts are encoded and compressed where they are read. Only finished frames are
+then put in order, so writing a file is nothing but joining them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +55,15 @@ class TokenFileWriter:
         system, inner = located(path)
         system.create_dir(inner.rpartition("/")[0], recursive=True)
         self.path, self.out = path, system.open_output_stream(inner, compression=None)
-        self.squeeze = zstandard.ZstdCompressor(level=3)
         self.entries, self.ids, self.written, self.tokens = [], [], 0, 0
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        frame = self.squeeze.compress(ids)
+    def add(self, doc_id: int | None, frame: bytes, size: int, check: int) -> None:
+        """Append one document's frame, with the size and checksum of its content."""
         self.out.write(frame)
-        self.entries.append((len(frame), len(ids), xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF))
+        self.entries.append((len(frame), size, check))
         self.ids.append(NO_ID if doc_id is None else doc_id)
         self.written += len(frame)
-        self.tokens += len(ids) // 4
+        self.tokens += size // 4
 
     def close(self) -> None:
         names = np.array(self.ids, "<i8").tobytes()
@@ -100,6 +103,30 @@ class TokenFileReader:
         self.file.close()
 
 
+@cache
+def _encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of a Python worker; its later tasks use what it has learned."""
+    return TextEncoder(tokenizer)
+
+
+def _frames(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """The compressed ids of every document with their size and checksum."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, squeeze, end = _encoder(tokenizer), zstandard.ZstdCompressor(level=3), np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            for first, last in text_batches(batch["text"], 1 << 19):
+                part = batch.slice(first, last - first)
+                ids = [i + end for i in encoder.ids([t or "" for t in part["text"].to_pylist()])]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(map(squeeze.compress, ids), pa.binary()), pa.array(map(len, ids), pa.int64()),
+                     pa.array((xxhash.xxh64_intdigest(i) & 0xFFFFFFFF for i in ids), pa.int64())],
+                    ["doc_id", "frame", "size", "check"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, frame binary, size long, check long")
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
                       file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write all documents below ``folder``, which all executors must share, and return the files.
@@ -109,7 +136,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
         task, part, out = TaskContext.get().partitionId(), 0, None
         files = []
 
@@ -118,20 +144,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             files.append({"path": out.path, "task": task, "part": part, "documents": len(out.ids), "tokens": out.tokens})
 
         for batch in batches:
-            for first, last in text_batches(batch["text"], 1 << 19):
-                texts = batch.slice(first, last - first)
-                for doc_id, ids in zip(texts["doc_id"].to_pylist(), encoder.ids([t or "" for t in texts["text"].to_pylist()])):
-                    out = out or TokenFileWriter(f"{folder}/tokens-{task:06d}-{part:04d}-{uuid.uuid4().hex[:8]}.zst")
-                    out.add(doc_id, ids + end)
-                    if out.written >= file_bytes:
-                        finish()
-                        out, part = None, part + 1
+            for doc_id, frame, size, check in zip(*(batch[name] for name in ("doc_id", "frame", "size", "check"))):
+                out = out or TokenFileWriter(f"{folder}/tokens-{task:06d}-{part:04d}-{uuid.uuid4().hex[:8]}.zst")
+                out.add(doc_id.as_py(), frame.as_py(), size.as_py(), check.as_py())
+                if out.written >= file_bytes:
+                    finish()
+                    out, part = None, part + 1
         if out:
             finish()
         yield pa.RecordBatch.from_pylist(files, schema=_FILE_SCHEMA)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The frames are written first, as ordering them by ranges of ids reads them twice.
+    ordered = materialize(_frames(docs, tokenizer, end_id), "token-frames").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "check")
     files = materialize(ordered.mapInArrow(write, "path string, task long, part long, documents long, tokens long"), "token-files")
     earlier = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
