@@ -15,6 +15,11 @@ secret or encoding can go on. Only if there is no such place in
 ``most_unpacked`` bytes, a piece ends within a run: its secrets are still found,
 but what is compressed in it may not be, so it is reported as ``unscanned`` too.
 
+Escapes of a line are undone from left to right, a decoded character taking part
+in the next escape, so any depth of nested escapes takes one pass. Base64 may
+begin anywhere in a run of its characters, after a path or a prefix, and may be
+wrapped at a line length as in mails.
+
 Unpacked bytes count as one character each. All that is searched for is ASCII,
 so neither other encodings nor damaged or binary parts hide a secret. Compressed
 bytes are scanned as they are too, as some texts only look compressed.
@@ -47,14 +52,14 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _HINT = re.compile(r"(?:passw|secret|token|api_?key)", re.I | re.A)
 
 # No secret goes past the end of a line, so a line is decoded as a whole.
-_URL = re.compile(r"^[^\n]*%[0-9A-Fa-f]{2}[^\n]*", re.M)
-_URL_PART = re.compile(r"((?:%[0-9A-Fa-f]{2})+)")
-_UNICODE = re.compile(r"^[^\n]*\\u[0-9A-Fa-f]{4}[^\n]*", re.M)
-_UNICODE_PART = re.compile(r"((?:\\u[0-9A-Fa-f]{4})+)")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_ALPHABETS = re.compile(r"[A-Za-z0-9+/]{16,}={0,2}"), re.compile(r"[A-Za-z0-9_-]{16,}={0,2}")
+_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+_HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{60,}+(?:\r?\n[A-Za-z0-9+/_-]{60,}+)*+(?:\r?\n[A-Za-z0-9+/_-]++)?+")
+_WIDE = re.compile(r"(?:[\x01-\x7f]\0){8,}")
 
 _COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
+_MAYBE_COMPRESSED = re.compile("\x1f\x8b|x[\x01\x5e\x9c\xda]")
 # The last byte that is part of neither a secret nor an encoding.
 _LAST_BREAK = re.compile(rb".*[^A-Za-z0-9+/_.=\x20\"':%\\-]", re.S)
 _BEFORE_BASE64 = re.compile(rb".*[^A-Za-z0-9+/_-]", re.S)
@@ -123,7 +128,7 @@ def _scan(text: str, place: tuple[int, int] | None, encodings: str, most_unpacke
         for kind, x, y in _plain_secrets(outer):
             where = place or ((x, y) if starts is None else (int(starts[x]), int(ends[y - 1])))
             spans.setdefault((kind, *where), names)
-        for name, inner, a, b in _layers(outer, place is None):
+        for name, inner, a, b in _layers(outer):
             if starts is not None:
                 a, b = starts[a], ends[b - 1]
             where = place or (int(a[0]), int(b[-1]))
@@ -152,50 +157,79 @@ def _plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", m.start(), m.end()
 
 
-def _layers(text: str, placed: bool) -> Iterator[tuple[str, str | bytes, np.ndarray | None, np.ndarray | None]]:
-    """The decoded layers right within a text, with the start and end in it of each decoded character if ``placed``.
+def _layers(text: str) -> Iterator[tuple[str, str | bytes, np.ndarray, np.ndarray]]:
+    """The decoded layers right within a text, with the start and end in it of each decoded character.
 
     A layer of bytes is compressed and has only one start and end.
     """
-    if "%" in text:
-        for m in _URL.finditer(text):
-            yield "url", *_unescaped(m, _URL_PART, lambda part: bytes.fromhex(part.replace("%", "")).decode("utf-8", "replace"))
-    if "\\u" in text:
-        for m in _UNICODE.finditer(text):
-            yield "unicode", *_unescaped(m, _UNICODE_PART, lambda part: bytes.fromhex(part.replace("\\u", "")).decode("utf-16-be", "replace"))
-    for m in _base64_runs(text):
-        packed = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    at = 0
+    while escape := _ESCAPE.search(text, at):
+        start, at = text.rfind("\n", 0, escape.start()) + 1, text.find("\n", escape.end())
+        at = at if at >= 0 else len(text)
+        name, line, a, b = _unescaped(text[start:at], start)
+        yield name, line, a, b
+        yield from _compressed(name, line, a, b)
+    if "\0" in text:
+        for m in _WIDE.finditer(text):
+            first = np.arange(m.start(), m.end(), 2)
+            yield "utf-16", m[0][::2], first, first + 2
+    for m in _BASE64.finditer(text):
+        yield from _decoded(m[0], np.arange(m.start(), m.end()))
+    for m in _WRAPPED.finditer(text):
+        lines = m[0].split("\n")
+        if len(lines) > 1 and len({len(line) for line in lines[:-1]}) == 1:
+            yield from _decoded(m[0].replace("\r", "").replace("\n", ""), np.array([k for k, c in enumerate(m[0], m.start()) if c not in "\r\n"]))
+
+
+def _decoded(run: str, places: np.ndarray) -> Iterator[tuple[str, str | bytes, np.ndarray, np.ndarray]]:
+    """What a run of base64 characters holds if it begins at any of the first four; ``places`` are those of its characters."""
+    run = run.replace("-", "+").replace("_", "/")
+    for skipped in range(4):
         # A single character after the last group of four holds no whole byte.
-        packed = packed[:len(packed) - (len(packed) % 4 == 1)]
-        raw = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        last = np.arange(1, len(raw) + 1) if placed else None
+        size = len(run) - skipped - ((len(run) - skipped) % 4 == 1)
+        if size < 12:
+            return
+        raw = base64.b64decode(run[skipped:skipped + size] + "=" * (-size % 4))
         # Three bytes come from four characters.
-        yield "base64", raw.decode("latin-1"), *((m.start() + (last - 1) * 4 // 3, m.start() + -(-last * 4 // 3)) if placed else (None, None))
-        if _COMPRESSED.match(raw):
-            yield "base64/compressed", raw, np.array([m.start()]), np.array([m.end()])
+        last = np.arange(1, len(raw) + 1)
+        starts, ends = places[skipped + (last - 1) * 4 // 3], places[skipped - 1 + -(-last * 4 // 3)] + 1
+        text = raw.decode("latin-1")
+        yield "base64", text, starts, ends
+        yield from _compressed("base64", text, starts, ends)
+
+
+def _compressed(name: str, text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray]]:
+    """The first compressed data within decoded text, up to its end."""
+    for m in _MAYBE_COMPRESSED.finditer(text):
+        if any(_inflated([text[m.start():m.start() + OVERLAP].encode("latin-1", "replace")])):
+            raw = text[m.start():].encode("latin-1", "replace")
+            yield f"{name}/compressed", raw, starts[m.start():m.start() + 1], ends[-1:]
+            return
 
 
-def _base64_runs(text: str) -> Iterator[re.Match]:
-    """Runs of base64 in the standard or the URL-safe alphabet; where the signs of both are mixed, the runs of each."""
-    for m in _BASE64.finditer(text):
-        if ("+" in m[0] or "/" in m[0]) and ("-" in m[0] or "_" in m[0]):
-            for alphabet in _ALPHABETS:
-                yield from alphabet.finditer(text, m.start(), m.end())
-        else:
-            yield m
-
-
-def _unescaped(match: re.Match, part: re.Pattern, decode) -> tuple[str, np.ndarray, np.ndarray]:
-    """A line with its escapes decoded. Characters of one group of escapes share the group's span."""
-    out, starts, ends, at = [], [], [], match.start()
-    for piece in part.split(match[0]):
-        inner = decode(piece) if part.fullmatch(piece) else piece
-        plain = np.arange(at, at + len(piece))
-        starts.append(plain if inner is piece else np.full(len(inner), at))
-        ends.append(plain + 1 if inner is piece else np.full(len(inner), at + len(piece)))
-        out.append(inner)
-        at += len(piece)
-    return "".join(out), np.concatenate(starts), np.concatenate(ends)
+def _unescaped(line: str, at: int) -> tuple[str, str, np.ndarray, np.ndarray]:
+    """A line without its escapes, the kinds of these, and the start and end of what each character came from.
+
+    Bytes beyond ASCII count as one character each.
+    """
+    out, starts, kinds = [], [], set()
+    ends = []
+    for place, c in enumerate(line, at):
+        out.append(c)
+        starts.append(place)
+        ends.append(place + 1)
+        while c in _HEX_DIGITS:
+            if len(out) > 2 and out[-3] == "%" and out[-2] in _HEX_DIGITS:
+                size, kind = 3, "url"
+            elif len(out) > 5 and out[-6] == "\\" and out[-5] == "u" and _HEX_DIGITS.issuperset(out[-4:]):
+                size, kind = 6, "unicode"
+            else:
+                break
+            c = chr(int("".join(out[-2:] if size == 3 else out[-4:]), 16))
+            kinds.add(kind)
+            del out[-size + 1:], starts[-size + 1:], ends[-size + 1:]
+            out[-1], ends[-1] = c, place + 1
+    return "/".join(sorted(kinds, reverse=True)), "".join(out), np.array(starts), np.array(ends)
 
 
 def _unpacked(raw: bytes, longest: int) -> Iterator[str | None]:
