@@ -30,13 +30,10 @@ class JobInputs:
     Built from DataFrames, or lazily from a folder of stored tables with
     :meth:`from_folder`. The small dimensions (cache, blocklist, suffix
     rules) are checkpointed when first used, so every join that probes them
-    reads a materialized table instead of recomputing it; within one Spark
-    application they are shared by all runs over the same folder.
+    reads a materialized table instead of recomputing it. Each run has its
+    own inputs and so sees the files as they are when it starts.
     """
 
-    # Checkpointed dimensions by (application id, folder, table).
-    _shared: dict[tuple[str, str, str], DataFrame] = {}
-
     def __init__(self, log: DataFrame, cache: DataFrame, lookup: DataFrame, blocklist: DataFrame,
                  rules: DataFrame, store: DataFrame):
         self._tables = dict(log=log, cache=cache, lookup=lookup, blocklist=blocklist, rules=rules, store=store)
@@ -52,13 +49,7 @@ class JobInputs:
 
     def _get(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if name in ("cache", "blocklist", "rules"):
-                key = (self._spark.sparkContext.applicationId, self._folder, name)
-                if key not in JobInputs._shared:
-                    JobInputs._shared[key] = self._load(name)
-                self._tables[name] = JobInputs._shared[key]
-            else:
-                self._tables[name] = self._load(name)
+            self._tables[name] = self._load(name)
         return self._tables[name]
 
     def _load(self, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from logweave.operators import store
+from logweave.plans import store_queries
 from logweave.sources import ip_cache, session_files
 
 # Made-up sessions with values that a careless CSV round trip would change.
@@ -104,3 +105,10 @@ def test_log_files_round_trip(spark):
     log_files.write_log(df, path)
     back = sorted(map(tuple, log_files.read_log(spark, path).collect()))
     assert back == sorted([("node-01", "a b c"), ("node-01", ""), ("node-02", "x\ry"), ("node-02", "ü ed.каво\r")])
+
+
+def test_jdbc_append_returns_what_a_table_gained(spark, small_folder):
+    table = "GAINED"
+    first = store_queries.append_sessions_jdbc(spark, small_folder, table=table).collect()
+    second = store_queries.append_sessions_jdbc(spark, small_folder, table=table).collect()
+    assert len(first) > 0 and sorted(map(repr, first)) == sorted(map(repr, second))

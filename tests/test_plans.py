@@ -5,7 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
-from logweave.plans.session_queries import build_sessions, session_gap_sweep
+import pytest
+
+from logweave.plans.session_queries import (aggregate_sessions, build_sessions, filter_sessions, session_duration,
+                                            session_gap_sweep)
 
 
 def formatted_plan(df) -> str:
@@ -30,3 +33,10 @@ def test_gap_sweep_shares_one_hit_shuffle(spark, small_folder):
     log_scans = [line for line in text.splitlines() if line.startswith("Location") and "proxy_log" in line]
     assert len(log_scans) == 1
     assert "Generate" in text
+
+
+@pytest.mark.parametrize("query", [aggregate_sessions, session_duration, filter_sessions])
+def test_sessions_remove_replays_in_their_own_shuffle(spark, small_folder, query):
+    text = formatted_plan(query(spark, small_folder))
+    assert len([line for line in text.splitlines() if line.startswith("Location") and "proxy_log" in line]) == 1
+    assert "hashpartitioning(line_id" not in text
