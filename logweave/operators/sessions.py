@@ -158,12 +158,28 @@ def aggregate_sessions(hits: DataFrame, gap_seconds: float | Column = DEFAULT_GA
     Short sessions are included. Pass ``dedupe_key='line_id'`` to remove
     replayed copies of a line inside the session shuffle. ``keys`` may add
     columns in front of the user and destination, and ``gap_seconds`` may be
-    a column, for example to sessionize several thresholds in one pass.
+    a column.
     """
     keys = tuple(keys)
     staged = _bucketed(keyed_hits(hits), bucket_seconds, dedupe_key, keys)
-    pieces = _piece_ids(_pieces(_local(staged, gap_seconds, keys), keys), gap_seconds, keys)
-    return pieces.groupBy(*keys, "session_id").agg(
+    return _merged(_pieces(_local(staged, gap_seconds, keys), keys), gap_seconds, keys)
+
+
+def sweep_gaps(hits: DataFrame, gaps: Sequence[int], bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               dedupe_key: str | None = None) -> DataFrame:
+    """The sessions for each of several inactivity thresholds, told apart by ``gap_seconds``.
+
+    Hits are shuffled once and cut into pieces at the smallest threshold. Only
+    these pieces are repeated for every threshold, which joins them again.
+    """
+    pieces = _pieces(_local(_bucketed(keyed_hits(hits), bucket_seconds, dedupe_key), min(gaps)))
+    swept = pieces.withColumn("gap_seconds", F.explode(F.array(*[F.lit(g) for g in gaps])))
+    return _merged(swept, F.col("gap_seconds"), ("gap_seconds", *KEYS))
+
+
+def _merged(pieces: DataFrame, gap_seconds: float | Column, keys: Sequence[str]) -> DataFrame:
+    """Sessions put together from the pieces of each key."""
+    return _piece_ids(pieces, gap_seconds, keys).groupBy(*keys, "session_id").agg(
         F.min("_p_start").alias("session_start"),
         F.max("_p_end").alias("session_end"),
         F.sum("_p_n").alias("requests"),

@@ -1,4 +1,4 @@
-"""Reports on who uses the proxy and how: shared accounts, time online, automated traffic, rejected clients."""
+"""Reports on who uses the proxy and how: shared accounts, time online, automated traffic, rejected clients, routes, sudden use."""
 
 from __future__ import annotations
 
@@ -98,3 +98,49 @@ def rejected_sources(log: DataFrame) -> DataFrame:
         total(rejected).alias("rejected"), F.count_if(rejected).alias("nodes"), F.min("first").alias("first_rejected"),
         F.max("last").alias("last_rejected"), total(F.col("accepted")).alias("accepted"), F.count_if("accepted").alias("users"),
     ).where("rejected > 0")
+
+
+def route_traffic(log: DataFrame) -> DataFrame:
+    """Hits, users and destinations per route of the proxy, ``inbound`` and ``outbound`` as its route tags name them.
+
+    The tag is the bracketed part after a line's destination; without a whole
+    one both names are null. Each line is reduced to its route, user and
+    destination before copies of it are removed, and these are counted before
+    routes are, so a route that carries nearly all lines is no task of its own.
+    """
+    tokens = F.col("tokens")
+    rest = F.slice(tokens, F.lit(7), F.size(tokens))
+    opened = F.array_position(F.transform(rest, lambda t: t.startswith("[")), True)
+    tagged = F.when(opened > 0, F.slice(rest, opened.cast("int"), F.size(rest)))
+    closed = F.array_position(F.transform(tagged, lambda t: t.endswith("]")), True)
+    tag = F.when(closed > 0, F.array_join(F.slice(tagged, F.lit(1), closed.cast("int")), " "))
+    names = F.split(F.substring(tag, F.lit(2), F.length(tag) - 2), " >> ", 2)
+    hits = parse.parse_fields(parse.accepted_lines(parse.tokenize_lines(log.select("line_id", "value")))).where("reason is null")
+    lines = hits.select("line_id", names.alias("names"), "email", "domain")
+    parts = (parse.dedupe_replayed_lines(lines)
+             .groupBy(F.get("names", F.lit(0)).alias("inbound"), F.get("names", F.lit(1)).alias("outbound"), "email", "domain")
+             .agg(F.count("*").alias("n")))
+    return parts.groupBy("inbound", "outbound").agg(
+        F.sum("n").alias("hits"), F.count_distinct("email").alias("users"), F.count_distinct("domain").alias("destinations"))
+
+
+def usage_jumps(hits: DataFrame, days_before: int = 28, min_days: int = 5, factor: int = 3) -> DataFrame:
+    """Days on which a user has at least ``factor`` times the usual number of hits, which points to a leaked account or malware.
+
+    ``usual`` is the lower median over the user's active days among the
+    ``days_before`` dates before, of which there must be ``min_days``.
+    ``new_addresses`` are the day's IPv4 addresses that no earlier date of the
+    user has. Hits are counted per user, date and address at first, so all
+    later steps see one small row for each, and the windows one for each day.
+    """
+    lines = parse.dedupe_replayed_lines(hits.select("line_id", "email", F.to_date("datetime").alias("day"), "src_ip"))
+    counted = materialize(lines.groupBy("email", "day", "src_ip").agg(F.count("*").alias("hits")), "daily-addresses")
+    seen = is_ipv4("src_ip")
+    days = counted.groupBy("email", "day").agg(F.sum("hits").alias("hits"), F.count_if(seen).alias("addresses"))
+    first = counted.where(seen).groupBy("email", "src_ip").agg(F.min("day").alias("day")).groupBy("email", "day").agg(
+        F.count("*").alias("new_addresses"))
+    before = Window.partitionBy("email").orderBy(F.unix_date("day")).rangeBetween(-days_before, -1)
+    usual = F.when(F.size("before") >= min_days, F.get(F.sort_array("before"), F.expr("(size(before) + 1) div 2 - 1").cast("int")))
+    jumps = days.withColumn("before", F.collect_list("hits").over(before)).withColumn("usual", usual).where(F.col("hits") >= F.col("usual") * factor)
+    return jumps.join(first, ["email", "day"], "left").select(
+        "email", "day", "hits", "usual", "addresses", F.coalesce("new_addresses", F.lit(0)).cast("long").alias("new_addresses"))

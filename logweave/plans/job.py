@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweave.functions.noise import NOISE_WORDS
 from logweave.operators import clean, enrich, parse, sessions
 from logweave.operators.domains import rule_depth
-from logweave.sources import ip_cache, rule_files, tables, workspace
+from logweave.sources import ip_cache, log_files, rule_files, tables, workspace
 
 
 class JobInputs:
@@ -113,14 +113,28 @@ def session_hits(named: DataFrame, rules: DataFrame, blocklist: DataFrame,
 def build_sessions(log: DataFrame, cache: DataFrame, rules: DataFrame, blocklist: DataFrame,
                    keywords: Iterable[str] = NOISE_WORDS, gap_seconds: float = sessions.DEFAULT_GAP_SECONDS,
                    min_seconds: float = 1.0, min_requests: int = 1,
-                   bucket_seconds: int = sessions.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                   bucket_seconds: int = sessions.DEFAULT_BUCKET_SECONDS, replays: bool = True) -> DataFrame:
     """Kept sessions of a raw log, naming destinations with ``cache`` as given.
 
     Replayed copies of a line are removed inside the session shuffle, so the
-    log is shuffled once.
+    log is shuffled once. Without ``replays`` every line counts.
     """
     raw_hits = hits(log, dedupe=False)
     named = enrich.name_destinations(raw_hits, cache)
     keep = session_hits(named, rules, blocklist, keywords, rule_depth(rules))
     return sessions.sessionize(keep, gap_seconds, min_seconds, min_requests, bucket_seconds,
-                               dedupe_key="line_id")
+                               dedupe_key="line_id" if replays else None)
+
+
+def build_sessions_from_files(spark: SparkSession, log: str | list[str], cache: str, blocklist: str, suffixes: str,
+                              **settings) -> DataFrame:
+    """Kept sessions of plain text files: logs, the cache's JSON document, the blocklist and the public suffix list.
+
+    Lines may end at LF, CR or CR LF, and each one counts. A missing cache
+    file is an empty cache. ``settings`` are those of :func:`build_sessions`.
+    """
+    workspace.checkpoint_root(spark)
+    lines = log_files.numbered(log_files.read_log(spark, log, any_line_end=True))
+    rules = rule_files.suffix_rules(rule_files.read_lines(spark, suffixes)).checkpoint()
+    names = rule_files.read_blocklist(rule_files.read_lines(spark, blocklist)).checkpoint()
+    return build_sessions(lines, ip_cache.read_ip_cache(spark, cache).checkpoint(), rules, names, replays=False, **settings)

@@ -141,15 +141,24 @@ def _one_row(*parts: DataFrame) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row: cleaned hits, kept sessions and the users and names among them."""
-    run = LogRun(spark, folder)
-    rows = run.after_blocklist.agg(F.count(F.lit(1)).alias("rows"))
-    kept = run.kept.agg(
+    """One row: cleaned hits, kept sessions and the users and names among them.
+
+    Cleaned hits are written once. Nearly all are counted by the sessions that
+    they belong to; only those without a name are counted by themselves.
+    """
+    hits = workspace.materialize(
+        LogRun(spark, folder).replayed_hits.select("line_id", "email", "clear_names", "datetime"), "summary-hits")
+    nameless = hits.where("clear_names is null").agg(F.count_distinct("line_id").alias("nameless"))
+    every = workspace.materialize(
+        sessions.session_duration(sessions.aggregate_sessions(hits, dedupe_key="line_id")), "summary-sessions")
+    kept = sessions.filter_sessions(every).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("email").alias("users"),
         F.countDistinct("clear_names").alias("names"),
     )
-    return _one_row(rows, kept)
+    named = every.agg(F.coalesce(F.sum("requests"), F.lit(0)).alias("named"))
+    return _one_row(nameless, named, kept).select(
+        (F.col("nameless") + F.col("named")).alias("rows"), "sessions", "users", "names")
 
 
 SESSION_SUMMARY_SQL = S.with_chain("""
@@ -158,17 +167,8 @@ SELECT (SELECT count(*) FROM bl_clean) AS rows, count(*) AS sessions, count(DIST
 
 
 def session_gap_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept sessions, requests and seconds for each inactivity threshold of the sweep.
-
-    Each keyed hit is repeated once per threshold and the threshold becomes
-    part of the session key, so all thresholds share one shuffle.
-    """
-    run = LogRun(spark, folder)
-    gaps = F.array(*[F.lit(g) for g in SWEEP_GAPS])
-    swept = run.after_blocklist.select(
-        "line_id", "email", "clear_names", "datetime", F.explode(gaps).alias("gap_seconds"))
-    all_sessions = sessions.aggregate_sessions(
-        swept, F.col("gap_seconds"), keys=("gap_seconds", "email", "clear_names"))
+    """Kept sessions, requests and seconds for each inactivity threshold of the sweep."""
+    all_sessions = sessions.sweep_gaps(LogRun(spark, folder).replayed_hits, SWEEP_GAPS, dedupe_key="line_id")
     kept = sessions.filter_sessions(sessions.session_duration(all_sessions))
     return kept.groupBy(F.col("gap_seconds").cast("int").alias("gap_seconds")).agg(
         F.count(F.lit(1)).alias("sessions"),

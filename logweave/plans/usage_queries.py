@@ -95,3 +95,39 @@ accepted AS (SELECT src_ip, count(*) AS n, count(DISTINCT t[len(t)]) AS users FR
 SELECT r.src_ip, count(*) AS rejected, count(DISTINCT r.node) AS nodes, min(r.time) AS first_rejected, max(r.time) AS last_rejected,
        coalesce(any_value(a.n), 0) AS accepted, coalesce(any_value(a.users), 0) AS users
 FROM rejected r LEFT JOIN accepted a ON a.src_ip = r.src_ip GROUP BY r.src_ip"""
+
+
+def route_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Which inbound and outbound routes of the proxy carry the traffic, connections routed to a block included."""
+    return usage.route_traffic(LogRun(spark, folder).inputs.log)
+
+
+ROUTE_TRAFFIC_SQL = f"""
+WITH {S.LINES},
+tags AS (
+  SELECT h.email, h.domain, regexp_extract(array_to_string(t.t[7:], ' '), '(^| )(\\[([^ ]* )*?[^ ]*\\])( |$)', 2) AS tag
+  FROM hits h JOIN tok t ON t.line_id = h.line_id),
+routes AS (SELECT email, domain, CASE WHEN tag <> '' THEN tag[2:-2] END AS route FROM tags)
+SELECT CASE WHEN contains(route, ' >> ') THEN route[1:strpos(route, ' >> ') - 1] ELSE route END AS inbound,
+       CASE WHEN contains(route, ' >> ') THEN route[strpos(route, ' >> ') + 4:] END AS outbound,
+       count(*) AS hits, count(DISTINCT email) AS users, count(DISTINCT domain) AS destinations
+FROM routes GROUP BY 1, 2"""
+
+
+def usage_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a user's traffic far exceeds the usual level, with the addresses it came from."""
+    return usage.usage_jumps(LogRun(spark, folder).raw_hits)
+
+
+USAGE_JUMPS_SQL = f"""
+WITH {S.LINES},
+seen AS (SELECT email, CAST(datetime AS DATE) AS day, src_ip, {S.is_ip('src_ip')} AS ip FROM hits),
+days AS (SELECT email, day, count(*) AS hits, count(DISTINCT src_ip) FILTER (ip) AS addresses FROM seen GROUP BY 1, 2),
+usual AS (
+  SELECT d.email, d.day, list_sort(list(b.hits)) AS h
+  FROM days d JOIN days b ON b.email = d.email AND b.day BETWEEN d.day - 28 AND d.day - 1 GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT d.email, d.day, d.hits, h[(len(h) + 1) // 2] AS usual, d.addresses,
+       (SELECT count(*) FROM (SELECT src_ip, min(day) AS first FROM seen s WHERE s.email = d.email AND ip GROUP BY src_ip)
+        WHERE first = d.day) AS new_addresses
+FROM days d JOIN usual u ON u.email = d.email AND u.day = d.day
+WHERE d.hits >= 3 * h[(len(h) + 1) // 2]"""

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_log(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_log(spark: SparkSession, paths: str | list[str], any_line_end: bool = False) -> DataFrame:
     """Read log text files line by line as ``node, value``.
 
     Lines end at LF; a single CR before it (a line written with CRLF) is
-    removed, and a CR anywhere else stays in the value. Empty lines are rows
+    removed, and a CR anywhere else stays in the value. With
+    ``any_line_end`` a CR by itself ends a line, too. Empty lines are rows
     with an empty value. Globs and folders are accepted.
     """
-    lines = spark.read.option("lineSep", "\n").text(paths)
+    lines = (spark.read if any_line_end else spark.read.option("lineSep", "\n")).text(paths)
     value = F.regexp_replace("value", "\r\\z", "")
     node = F.col("node").cast("string") if "node" in lines.columns else F.lit(None).cast("string")
     return lines.select(node.alias("node"), value.alias("value"))

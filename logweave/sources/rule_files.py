@@ -20,8 +20,8 @@ PRIVATE_SECTION_MARKER = "// ===BEGIN PRIVATE DOMAINS==="
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a rule file as ``line_no`` (from 1) and ``text``, in the order of the file."""
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("at", "text"))
+    """The lines of a rule file as ``line_no`` (from 1) and ``text``, in the order of the file; they end at LF, CR or CR LF."""
+    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\r\n|\r|\n")).alias("at", "text"))
     return lines.select((F.col("at") + 1).cast("long").alias("line_no"), "text")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from logweave.plans import job
-from logweave.sources import log_files, rule_files
 
 
 def _line(time: str, host: str, user: str = "ada") -> str:
@@ -17,13 +16,11 @@ def test_sessions_from_text_files(spark, tmp_path):
              _line("10:00:40.000000", "site.zz"), _line("10:00:42.500000", "site.zz"),
              _line("10:00:00.000000", "blocked.zz"), _line("10:00:05.000000", "blocked.zz"),
              "2026/03/05 10:00:00 from 192.0.2.1:5000 rejected"]
-    (folder / "access.log").write_text("\n".join(lines) + "\n")
-    (tmp_path / "suffixes.dat").write_text("// a comment\nzz\n// ===BEGIN PRIVATE DOMAINS===\nsite.zz\n")
-    (tmp_path / "noise.txt").write_text(" blocked.zz \n\n")
-    log = log_files.numbered(log_files.read_log(spark, str(tmp_path / "log")))
-    rules = rule_files.suffix_rules(rule_files.read_lines(spark, str(tmp_path / "suffixes.dat")))
-    blocklist = rule_files.read_blocklist(rule_files.read_lines(spark, str(tmp_path / "noise.txt")))
-    cache = spark.createDataFrame([], "ip string, org string")
-    found = job.build_sessions(log, cache, rules, blocklist).orderBy("session_start").collect()
+    # Half of the lines end at CR LF or CR, as files from other systems do.
+    (folder / "access.log").write_bytes("".join(x + end for x, end in zip(lines, ["\n", "\r\n", "\r", "\r\n"] * 2)).encode())
+    (tmp_path / "suffixes.dat").write_bytes(b"// a comment\r\nzz\r\n// ===BEGIN PRIVATE DOMAINS===\r\nsite.zz\r\n")
+    (tmp_path / "noise.txt").write_bytes(b" blocked.zz \r\r")
+    found = job.build_sessions_from_files(spark, str(tmp_path / "log"), str(tmp_path / "no-cache.json"), str(tmp_path / "noise.txt"),
+                                          str(tmp_path / "suffixes.dat")).orderBy("session_start").collect()
     assert [(r["email"], r["clear_names"], r["session_id"], r["requests"]) for r in found] == [
         ("ada", "site.zz", 0, 3), ("ada", "site.zz", 1, 2)]

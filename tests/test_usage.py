@@ -97,3 +97,35 @@ def test_rejected_sources_read_the_log_once(spark):
     found = usage.rejected_sources(spark.createDataFrame(lines, "line_id BIGINT, node STRING, value STRING"))
     assert {tuple(r) for r in found.collect()} == {
         ("192.0.2.1", 2, 2, dt.datetime(2026, 3, 5, 9), dt.datetime(2026, 3, 5, 10), 2, 2), ("192.0.2.2", 1, 1, None, None, 0, 0)}
+
+
+def test_routes_of_odd_tags(spark):
+    line = "2026/03/05 10:42:0{} from 192.0.2.1:53 accepted tcp:{}:443 {} email: {}"
+    tags = ["[in >> out]", "[in >> out]", "[in >> a >> b]", "[in ]x >> out]", "[in]", "x [in >> out]", "[] z", "[in >> out", "in >> out]", "[ in >> [out] ]"]
+    rows = [(k, line.format(k, "ab"[k % 2] + ".zz", tag, "u")) for k, tag in enumerate(tags)]
+    found = usage.route_traffic(spark.createDataFrame(rows + rows[:1], "line_id BIGINT, value STRING"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("in", "out", 3, 1, 2), ("in", "a >> b", 1, 1, 1), ("in ]x", "out", 1, 1, 1), ("in", None, 1, 1, 1), ("", None, 1, 1, 1),
+        (None, None, 2, 1, 2), (" in", "[out", 1, 1, 1)}
+
+
+def test_usage_jumps_equal_brute_force(spark):
+    draw = random.Random(4)
+    hits = []
+    for user in ("a", "b", "A"):
+        for day in sorted(draw.sample(range(70), 35)):
+            hits += [(user, draw.choice(["192.0.2.1", "192.0.2.2", "tcp", f"192.0.2.{day}"]), START + dt.timedelta(days=day))
+                     for _ in range(draw.choice([1, 2, 2, 3, 6, 9]))]
+    rows = [(i, *h) for i, h in enumerate(hits)]
+    df = spark.createDataFrame(rows + rows[:20], "line_id BIGINT, email STRING, src_ip STRING, datetime TIMESTAMP_NTZ")
+    days = defaultdict(list)
+    for user, ip, t in hits:
+        days[user, t.date()].append(ip)
+    expected = set()
+    for (user, day), ips in days.items():
+        before = sorted(len(v) for (u, d), v in days.items() if u == user and 1 <= (day - d).days <= 28)
+        if len(before) >= 5 and len(ips) >= 3 * (usual := before[(len(before) + 1) // 2 - 1]):
+            known = {ip for (u, d), v in days.items() if u == user and d < day for ip in v}
+            now = set(ips) - {"tcp"}
+            expected.add((user, day, len(ips), usual, len(now), len(now - known)))
+    assert {tuple(r) for r in usage.usage_jumps(df).collect()} == expected and expected
