@@ -28,6 +28,7 @@ DIGIT_BITS = 12
 DIGITS = 1 << DIGIT_BITS
 LEVELS = 5
 TOLERANCE = 0.002
+MOST_FREQUENT = 10_000
 
 
 def shard(docs: DataFrame, target_bytes: int | None = None, shards: int | None = None,
@@ -45,11 +46,16 @@ def shard(docs: DataFrame, target_bytes: int | None = None, shards: int | None =
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.xxhash64(text).alias("text_key"), *[a.alias(n) for a, n in zip(axes, names)])
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
-    total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     shards = shards or max(1, round(total / target_bytes))
 
     copies = rows.groupBy("text_key").agg(F.count("*").alias("n"), F.min(F.struct(*names)).alias("shared")).where("n > 1")
-    placed = rows.join(copies.select("text_key", "shared"), "text_key", "left").select(
+    copies = materialize(copies, "text-copies")
+    # Fewer than MOST_FREQUENT texts can have this many copies. They go to all tasks, so no text's copies meet in one.
+    frequent = F.col("n") > F.lit(n_rows / MOST_FREQUENT)
+    known = rows.join(F.broadcast(copies.where(frequent).select("text_key", "shared")), "text_key", "left")
+    others = known.where("shared is null").drop("shared").join(copies.where(~frequent).select("text_key", "shared"), "text_key", "left")
+    placed = known.where("shared is not null").unionByName(others).select(
         "row", "doc_id", "size", "text_crc32", "text_key", *[F.coalesce(f"shared.{n}", n).alias(n) for n in names])
     placed = _scaled(placed, names).withColumn("node", F.lit(0))
 
