@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import sessions, usage
+from logweave.operators import forecast, sessions, usage
 from logweave.plans import sql_chain as S
 from logweave.plans.run import LogRun
 
@@ -131,3 +131,28 @@ SELECT d.email, d.day, d.hits, h[(len(h) + 1) // 2] AS usual, d.addresses,
         WHERE first = d.day) AS new_addresses
 FROM days d JOIN usual u ON u.email = d.email AND u.day = d.day
 WHERE d.hits >= 3 * h[(len(h) + 1) // 2]"""
+
+
+def load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected hourly load of the coming week, and of the last full week beside its real load, to plan capacity."""
+    return forecast.load_forecast(LogRun(spark, folder).raw_hits)
+
+
+LOAD_FORECAST_SQL = f"""
+WITH {S.LINES},
+seen AS (SELECT datetime, CAST(datetime AS DATE) AS day FROM hits),
+span AS (SELECT min(day) AS since, max(day) AS today FROM seen),
+grid AS (
+  SELECT since, hour, CAST(hour AS DATE) AS day, hour >= today AS coming, CASE WHEN hour < today THEN today - 7 ELSE today END AS week
+  FROM (SELECT *, unnest(generate_series(today - INTERVAL 7 DAY, today + INTERVAL 167 HOUR, INTERVAL 1 HOUR)) AS hour
+        FROM span WHERE since IS NOT NULL)),
+counted AS (
+  SELECT g.hour, any_value(coming) AS coming, any_value((g.day - since) // 7) AS weeks, any_value(week - since) AS days,
+         count(*) FILTER (date_trunc('hour', datetime) = g.hour) AS hits,
+         count(*) FILTER (s.day < week) AS in_all,
+         count(*) FILTER (s.day < week AND hour(datetime) = hour(g.hour)) AS in_hour,
+         count(*) FILTER (s.day < week AND dayofweek(s.day) = dayofweek(g.day)) AS in_weekday
+  FROM grid g, seen s GROUP BY g.hour)
+SELECT hour, CASE WHEN NOT coming THEN hits END AS hits,
+       coalesce(CASE WHEN weeks > 0 THEN in_weekday / weeks WHEN days > 0 THEN in_all / days END * in_hour / nullif(in_all, 0), 0) AS forecast
+FROM counted"""

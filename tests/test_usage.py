@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from logweave.operators import usage
+from logweave.operators import forecast, usage
 
 START = dt.datetime(2026, 3, 2, 23, 50)
 
@@ -129,3 +129,28 @@ def test_usage_jumps_equal_brute_force(spark):
             now = set(ips) - {"tcp"}
             expected.add((user, day, len(ips), usual, len(now), len(now - known)))
     assert {tuple(r) for r in usage.usage_jumps(df).collect()} == expected and expected
+
+
+def test_load_forecast_uses_earlier_weeks_only(spark):
+    first = dt.datetime(2026, 3, 2, 6)
+
+    def run(extra=()):
+        # One hit every day at 6, and k more in week k at Monday 8.
+        times = [first + dt.timedelta(days=d) for d in range(29)]
+        times += [first + dt.timedelta(days=7 * k, hours=2, minutes=m) for k in range(4) for m in range(k)]
+        rows = [(i, t) for i, t in enumerate([*times, *extra])]
+        found = forecast.load_forecast(spark.createDataFrame(rows + rows[:3], "line_id BIGINT, datetime TIMESTAMP_NTZ")).collect()
+        assert len(found) == 336
+        return {r["hour"]: (r["hits"], r["forecast"]) for r in found}
+
+    plain = run()
+    monday, tuesday = dt.datetime(2026, 3, 23, 8), dt.datetime(2026, 3, 24, 8)
+    # Three Mondays with 6 hits before the first week, four with 10 before the second; 3 of 24 and 6 of 34 hits are at 8.
+    assert plain[monday] == (3, 6 / 3 * 3 / 24) and plain[tuesday] == (0, 1 * 3 / 24)
+    assert plain[monday + dt.timedelta(days=7)] == (None, 10 / 4 * 6 / 34) and plain[tuesday + dt.timedelta(hours=1)] == (0, 0.0)
+    later = run([monday + dt.timedelta(days=2)] * 5)
+    assert {h: f for h, (_, f) in later.items() if h < dt.datetime(2026, 3, 30)} == {
+        h: f for h, (_, f) in plain.items() if h < dt.datetime(2026, 3, 30)}
+    short = spark.createDataFrame([(1, first), (2, first + dt.timedelta(days=1))], "line_id BIGINT, datetime TIMESTAMP_NTZ")
+    assert {r["hour"].hour for r in forecast.load_forecast(short).where("forecast > 0").collect()} == {6}
+    assert forecast.load_forecast(short.limit(0)).count() == 0
