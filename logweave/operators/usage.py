@@ -1,4 +1,4 @@
-"""Reports on who uses the proxy and how: shared accounts, time online, automated traffic, rejected clients, routes, sudden use."""
+"""Reports on who uses the proxy and how: shared accounts, time online, automated traffic, embedded trackers, rejected clients, routes, sudden use."""
 
 from __future__ import annotations
 
@@ -72,6 +72,37 @@ def background_candidates(all_sessions: DataFrame, min_pauses: int = 5, deviatio
     ).withColumn("regular_share", F.col("regular") / F.col("pauses"))
 
 
+def embedded_destinations(all_sessions: DataFrame, lead_seconds: int = 5) -> DataFrame:
+    """Destinations with the share of their sessions that another one leads, as pages lead the trackers they embed.
+
+    A session is led by every other destination with a session of the same
+    user that starts before it by at most ``lead_seconds``, which must not
+    exceed the gap between sessions: then a destination leads a session once
+    at most. Each session is dealt to its user's time bucket and, as a leader
+    only, to the next one, so one shuffle brings leaders and led together and
+    a busy user is spread over many buckets.
+    """
+    lead_us = lead_seconds * US
+    start = ntz_micros("session_start")
+    own = F.floor(start / F.lit(lead_us))
+    dealt = all_sessions.select(*sessions.KEYS, start.alias("us"), F.explode(F.array(F.struct(own.alias("bucket"), F.lit(True).alias("own")),
+                                                                                   F.struct((own + 1).alias("bucket"), F.lit(False).alias("own")))).alias("at"))
+    before = Window.partitionBy("email", "at.bucket").orderBy("us").rangeBetween(-lead_us, -1)
+    led = dealt.select(*sessions.KEYS, "at.own", F.collect_list("clear_names").over(before).alias("leaders")).where("own")
+    # One row for the session itself, without a leader, and one for each leader.
+    parts = led.select("clear_names", "email", (F.size("leaders") > 0).cast("long").alias("led"),
+                       F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("leaders"))).alias("leader"))
+    itself = F.col("leader").isNull()
+    counted = parts.groupBy("clear_names", "leader", F.when(itself, F.col("email")).alias("user")).agg(
+        F.count("*").alias("n"), F.sum("led").alias("led"))
+    most = F.min(F.when(~itself, F.struct((-F.col("n")).alias("less"), F.col("leader").alias("name"))))
+    return counted.groupBy("clear_names").agg(
+        F.sum(F.when(itself, F.col("n"))).alias("sessions"), F.count_if(itself).alias("users"),
+        F.sum(F.when(itself, F.col("led"))).alias("led"), most.alias("most"),
+    ).select("clear_names", "sessions", "users", "led", (F.col("led") / F.col("sessions")).alias("led_share"),
+             F.col("most.name").alias("leader"), F.coalesce(-F.col("most.less"), F.lit(0)).cast("long").alias("leader_sessions"))
+
+
 def rejected_sources(log: DataFrame) -> DataFrame:
     """Addresses with rejected connections: how many, on how many nodes and when, and their accepted traffic.
 

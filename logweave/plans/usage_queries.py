@@ -77,6 +77,28 @@ SELECT clear_names, count(*) AS users, CAST(sum(n) AS BIGINT) AS pauses, CAST(su
 FROM counted GROUP BY clear_names""".lstrip())
 
 
+def embedded_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations contacted mostly right after another one, as embedded trackers are: candidates for the blocklist."""
+    return usage.embedded_destinations(sessions.aggregate_sessions(LogRun(spark, folder).replayed_hits, dedupe_key="line_id"))
+
+
+EMBEDDED_DESTINATIONS_SQL = S.with_chain("""
+, leads AS (
+  SELECT DISTINCT b.email, b.clear_names, b.session_start, a.clear_names AS leader
+  FROM all_sessions b JOIN all_sessions a
+    ON a.email = b.email AND a.clear_names <> b.clear_names AND a.session_start < b.session_start
+   AND a.session_start >= b.session_start - INTERVAL 5 SECOND),
+led AS (SELECT clear_names, count(*) AS led FROM (SELECT DISTINCT email, clear_names, session_start FROM leads) GROUP BY clear_names),
+leaders AS (
+  SELECT clear_names, leader, count(*) AS n, row_number() OVER (PARTITION BY clear_names ORDER BY count(*) DESC, leader) AS place
+  FROM leads GROUP BY clear_names, leader),
+totals AS (SELECT clear_names, count(*) AS sessions, count(DISTINCT email) AS users FROM all_sessions GROUP BY clear_names)
+SELECT t.clear_names, t.sessions, t.users, coalesce(l.led, 0) AS led, coalesce(l.led, 0) / t.sessions AS led_share,
+       m.leader, coalesce(m.n, 0) AS leader_sessions
+FROM totals t LEFT JOIN led l ON l.clear_names = t.clear_names
+              LEFT JOIN leaders m ON m.clear_names = t.clear_names AND m.place = 1""".lstrip())
+
+
 def rejected_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Source addresses whose connections the proxy rejects, with their accepted traffic, to tell probes from bad settings."""
     return usage.rejected_sources(LogRun(spark, folder).inputs.log)

@@ -154,3 +154,28 @@ def test_load_forecast_uses_earlier_weeks_only(spark):
     short = spark.createDataFrame([(1, first), (2, first + dt.timedelta(days=1))], "line_id BIGINT, datetime TIMESTAMP_NTZ")
     assert {r["hour"].hour for r in forecast.load_forecast(short).where("forecast > 0").collect()} == {6}
     assert forecast.load_forecast(short.limit(0)).count() == 0
+
+
+def test_embedded_destinations_equal_brute_force(spark):
+    draw = random.Random(8)
+    rows = {("edge", "a.zz", _at(0)), ("edge", "b.zz", _at(5_000_000)), ("edge", "c.zz", _at(5_000_001)), ("edge", "d.zz", _at(5_000_001)),
+            ("Edge", "e.zz", _at(5_000_002))}
+    for user in ("hot", "hot2", "few"):
+        for name in ("a.zz", "b.zz", "page.zz", "tracker.zz", "é.zz"):
+            at = 0
+            for _ in range(60 if user != "few" else 3):
+                at += draw.randrange(16, 30) * 1_000_000  # sessions of a pair lie more than the gap apart
+                rows.add((user, name, _at(at)))
+    expected = {}
+    for name in {r[1] for r in rows}:
+        own = [(u, t) for u, n, t in rows if n == name]
+        leaders = [{n for v, n, s in rows if v == u and n != name and dt.timedelta() < t - s <= dt.timedelta(seconds=5)} for u, t in own]
+        counts = defaultdict(int)
+        for leader in (n for found in leaders for n in found):
+            counts[leader] += 1
+        best = min(counts, key=lambda n: (-counts[n], n), default=None)
+        led = sum(map(bool, leaders))
+        expected[name] = (len(own), len({u for u, _ in own}), led, led / len(own), best, counts[best] if best else 0)
+    df = spark.createDataFrame(sorted(rows), "email STRING, clear_names STRING, session_start TIMESTAMP_NTZ")
+    assert {r[0]: tuple(r[1:]) for r in usage.embedded_destinations(df).collect()} == expected
+    assert usage.embedded_destinations(df.limit(0)).count() == 0
