@@ -33,7 +33,9 @@ from logweave.sources.workspace import materialize
 
 PERMUTATIONS = 64
 BAND_VALUES = 4
+# A tile compares two blocks of a bucket; long texts make for smaller blocks.
 BLOCK_CLASSES = 400
+BLOCK_SHINGLES = 1_000_000
 STRIP_SHINGLES = 2048
 MOST_BROADCAST_IDS = 1_000_000
 
@@ -59,7 +61,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     centred = members.where("id <> center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
     first = _confirmed(texts, centred, percent)
     labelled = members.join(components(first), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    second = _links_across(texts, labelled.select("bucket", "id", "component"), percent)
+    second = _links_across(texts, labelled.select("bucket", "id", "n_shingles", "component"), percent)
 
     linked = components(first.unionByName(second)).withColumnRenamed("component", "linked_to")
     ids = classes.select("n_shingles", "set_a", "set_b", "id").join(linked, "id", "left").select(
@@ -104,8 +106,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """The classes of every bucket that holds several: ``bucket``, ``id`` and the bucket's smallest id as ``center``."""
-    dealt = classes.select("id", F.explode("bands").alias("bucket"))
+    """The classes of every bucket that holds several: ``bucket``, ``id``, ``n_shingles`` and the bucket's smallest id as ``center``."""
+    dealt = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = dealt.groupBy("bucket").agg(F.min("id").alias("center"), F.max("id").alias("largest")).where("center < largest")
     return materialize(dealt.join(shared.select("bucket", "center"), "bucket"), "bucket-members")
 
@@ -134,10 +136,10 @@ def _links_across(texts: DataFrame, members: DataFrame, percent: int) -> DataFra
     mix = F.xxhash64("id")
     open_buckets = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(mix).alias("same_a"), F.sum(F.shiftright(mix, 32)).alias("same_b"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        F.sum("n_shingles").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     # Similar texts share several buckets; of those with the same members one is enough.
-    open_buckets = open_buckets.groupBy("n", "same_a", "same_b").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
+    open_buckets = open_buckets.groupBy("n", "same_a", "same_b").agg(F.min("bucket").alias("bucket"), F.max("shingles").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_CLASSES, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     dealt = materialize(members.join(open_buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")), "open-buckets")
     sets = _sets_of(texts, dealt.select(F.col("id").alias("doc_id")).distinct())
