@@ -12,7 +12,7 @@ from logweave.operators.intervals import US, join_stretches, peak_open
 from logweave.sources.workspace import materialize
 
 
-def shared_accounts(hits: DataFrame, window_seconds: int = 60) -> DataFrame:
+def shared_accounts(hits: DataFrame, window_seconds: int = 60, tasks: int | None = None) -> DataFrame:
     """Users seen from several IPv4 addresses within ``window_seconds``, with the most at one time.
 
     An address counts from each of its hits until the window after it ends, so
@@ -22,7 +22,7 @@ def shared_accounts(hits: DataFrame, window_seconds: int = 60) -> DataFrame:
     """
     keys = ("email", "src_ip")
     seen = sessions.aggregate_sessions(hits.where(is_ipv4("src_ip")).withColumn("clear_names", F.lit("")), window_seconds,
-                                       dedupe_key="line_id", keys=keys)
+                                       dedupe_key="line_id", keys=keys, tasks=tasks)
     stretches = materialize(seen.select(*keys, "requests", ntz_micros("session_start").alias("first_us"),
                                         (ntz_micros("session_end") + window_seconds * US).alias("last_us")), "address-stretches")
     peaks = peak_open(stretches, ["email"]).where("peak >= 2")

@@ -31,7 +31,8 @@ SESSION_INPUT_SQL = S.with_chain(
 
 def hit_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with the seconds since the previous hit of its key."""
-    return sessions.hit_gaps(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
+    run = LogRun(spark, folder)
+    return sessions.hit_gaps(run.replayed_hits, dedupe_key="line_id", tasks=run.tasks)
 
 
 HIT_GAPS_SQL = S.with_chain("SELECT email, clear_names, datetime, time_diff FROM all_sessions_gaps")
@@ -39,7 +40,8 @@ HIT_GAPS_SQL = S.with_chain("SELECT email, clear_names, datetime, time_diff FROM
 
 def session_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with ``new_session``: is its gap over 15 s?"""
-    return sessions.session_breaks(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
+    run = LogRun(spark, folder)
+    return sessions.session_breaks(run.replayed_hits, dedupe_key="line_id", tasks=run.tasks)
 
 
 SESSION_BREAKS_SQL = S.with_chain(
@@ -48,7 +50,8 @@ SESSION_BREAKS_SQL = S.with_chain(
 
 def session_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyed hit with its session id, the running count of breaks of its key."""
-    return sessions.session_ids(LogRun(spark, folder).replayed_hits, dedupe_key="line_id")
+    run = LogRun(spark, folder)
+    return sessions.session_ids(run.replayed_hits, dedupe_key="line_id", tasks=run.tasks)
 
 
 SESSION_IDS_SQL = S.with_chain("SELECT email, clear_names, datetime, session_id FROM all_sessions_ids")
@@ -150,7 +153,8 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
         LogRun(spark, folder).replayed_hits.select("line_id", "email", "clear_names", "datetime"), "summary-hits")
     nameless = hits.where("clear_names is null").agg(F.count_distinct("line_id").alias("nameless"))
     every = workspace.materialize(
-        sessions.session_duration(sessions.aggregate_sessions(hits, dedupe_key="line_id")), "summary-sessions")
+        sessions.session_duration(sessions.aggregate_sessions(hits, dedupe_key="line_id", tasks=sessions.tasks_for(hits))),
+        "summary-sessions")
     kept = sessions.filter_sessions(every).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct("email").alias("users"),
@@ -168,7 +172,8 @@ SELECT (SELECT count(*) FROM bl_clean) AS rows, count(*) AS sessions, count(DIST
 
 def session_gap_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Kept sessions, requests and seconds for each inactivity threshold of the sweep."""
-    all_sessions = sessions.sweep_gaps(LogRun(spark, folder).replayed_hits, SWEEP_GAPS, dedupe_key="line_id")
+    run = LogRun(spark, folder)
+    all_sessions = sessions.sweep_gaps(run.replayed_hits, SWEEP_GAPS, dedupe_key="line_id", tasks=run.tasks)
     kept = sessions.filter_sessions(sessions.session_duration(all_sessions))
     return kept.groupBy(F.col("gap_seconds").cast("int").alias("gap_seconds")).agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -222,7 +227,7 @@ def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("_bl") & F.col("clear_names").isNotNull(), 1)).alias("keyed"),
     )
     all_sessions = workspace.materialize(
-        sessions.session_duration(sessions.aggregate_sessions(flags.where("_bl"))), "funnel-sessions")
+        sessions.session_duration(sessions.aggregate_sessions(flags.where("_bl"), tasks=sessions.tasks_for(flags))), "funnel-sessions")
     kept = sessions.filter_sessions(all_sessions)
     return _one_row(
         lines, counts,

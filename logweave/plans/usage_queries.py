@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.operators import forecast, sessions, usage
+from logweave.operators import forecast, usage
 from logweave.plans import sql_chain as S
 from logweave.plans.run import LogRun
 
 
 def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """User labels in use from several source addresses within a minute, which points to shared or leaked access."""
-    return usage.shared_accounts(LogRun(spark, folder).raw_hits)
+    run = LogRun(spark, folder)
+    return usage.shared_accounts(run.raw_hits, tasks=run.tasks)
 
 
 SHARED_ACCOUNTS_SQL = f"""
@@ -58,7 +59,7 @@ FROM periods GROUP BY email, day""".lstrip())
 
 def background_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations contacted at regular intervals, as automated traffic is: candidates for the blocklist."""
-    return usage.background_candidates(sessions.aggregate_sessions(LogRun(spark, folder).replayed_hits, dedupe_key="line_id"))
+    return usage.background_candidates(LogRun(spark, folder).all_sessions)
 
 
 BACKGROUND_CANDIDATES_SQL = S.with_chain("""
@@ -79,7 +80,7 @@ FROM counted GROUP BY clear_names""".lstrip())
 
 def embedded_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destinations contacted mostly right after another one, as embedded trackers are: candidates for the blocklist."""
-    return usage.embedded_destinations(sessions.aggregate_sessions(LogRun(spark, folder).replayed_hits, dedupe_key="line_id"))
+    return usage.embedded_destinations(LogRun(spark, folder).all_sessions)
 
 
 EMBEDDED_DESTINATIONS_SQL = S.with_chain("""

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from logweave.operators import sessions
 from logweave.plans.session_queries import (aggregate_sessions, build_sessions, filter_sessions, session_duration,
                                             session_gap_sweep)
 
@@ -40,3 +41,11 @@ def test_sessions_remove_replays_in_their_own_shuffle(spark, small_folder, query
     text = formatted_plan(query(spark, small_folder))
     assert len([line for line in text.splitlines() if line.startswith("Location") and "proxy_log" in line]) == 1
     assert "hashpartitioning(line_id" not in text
+
+
+def test_session_tasks_grow_with_the_log(spark, small_folder, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 1000)
+    rows = spark.read.parquet(f"{small_folder}/proxy_log.parquet").count()
+    text = formatted_plan(build_sessions(spark, small_folder))
+    # Hits by key and time bucket, and their pieces by key.
+    assert text.count(f", {-(-rows // 1000)}), REPARTITION_BY_NUM") == 2
