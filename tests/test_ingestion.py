@@ -27,3 +27,16 @@ def test_no_line_is_too_late(spark, tmp_path):
             log_stream.run_available(log_stream.to_files(rows_of(lines), str(tmp_path / name), str(tmp_path / f"{name}-progress")))
     assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "hits")).select("line_id").collect()) == [1, 2, 3, 4, 7]
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "bad")).select("line_id", "reason").collect())) == [(5, "time"), (6, "endpoint")]
+
+
+def test_state_is_dealt_to_as_many_tasks_as_cores(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.createDataFrame([(k, "node-01", datetime(2026, 3, 20), _line("2026/03/20")) for k in range(20)],
+                          log_stream.LOG_SCHEMA).write.parquet(source)
+    hits = log_stream.ingested_hits(log_stream.arrived_lines(spark.readStream.schema(log_stream.LOG_SCHEMA).parquet(source)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    log_stream.run_available(log_stream.to_files(hits, str(tmp_path / "hits"), str(tmp_path / "progress")))
+    tasks = [p for p in (tmp_path / "progress" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(tasks) == spark.sparkContext.defaultParallelism != int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.read.parquet(str(tmp_path / "hits")).count() == 20
