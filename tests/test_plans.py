@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from logweave.operators import sessions
+from logweave.plans.run import LogRun
 from logweave.plans.session_queries import (aggregate_sessions, build_sessions, filter_sessions, session_duration,
                                             session_gap_sweep)
 
@@ -49,3 +51,14 @@ def test_session_tasks_grow_with_the_log(spark, small_folder, monkeypatch):
     text = formatted_plan(build_sessions(spark, small_folder))
     # Hits by key and time bucket, and their pieces by key.
     assert text.count(f", {-(-rows // 1000)}), REPARTITION_BY_NUM") == 2
+
+
+def test_cleaning_runs_as_compiled_code(spark, small_folder, request):
+    """The JVM leaves methods of more than 8,000 bytes of code uncompiled."""
+    # An adaptive plan has no code before it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.enabled"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        LogRun(spark, small_folder).replayed_hits.select("line_id", "email", "clear_names", "datetime").explain("codegen")
+    assert max(int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())) <= 8000
