@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.numbering import numbered
-from logweave.llm.tokens import TextEncoder
-from logweave.llm.words import text_batches
+from logweave.llm.tokens import shared_encoder
+from logweave.llm.words import memory_returned, text_batches
 from logweave.sources.workspace import materialize
 
 CAPACITY = 2048
@@ -135,6 +135,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPAC
     pieces = _placed(tokens.select("row", "n_tokens"), capacity, cut_cost)
     by_row = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
 
+    @memory_returned
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ids = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -157,8 +158,9 @@ _PIECE_SCHEMA = pa.schema([
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's number of tokens and its compressed ids, with a number for its row."""
 
+    @memory_returned
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, squeeze = TextEncoder(tokenizer), zstandard.ZstdCompressor(level=1)
+        encoder, squeeze = shared_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first, last in text_batches(batch["text"], 1 << 19):

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import TextEncoder
-from logweave.llm.words import text_batches
+from logweave.llm.tokens import shared_encoder
+from logweave.llm.words import memory_returned, text_batches
 
 SECTIONS = "doc_id long, section int, start long, end long, n_tokens long, crossing_tokens long"
 
@@ -32,8 +32,9 @@ def section_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``n_tokens`` that reach into the next section.
     """
 
+    @memory_returned
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for first, last in text_batches(batch["text"], 1 << 19):
                 part = batch.slice(first, last - first)

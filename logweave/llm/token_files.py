@@ -21,7 +21,6 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +31,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.llm.tokens import TextEncoder
-from logweave.llm.words import text_batches
+from logweave.llm.tokens import shared_encoder
+from logweave.llm.words import memory_returned, text_batches
 from logweave.sources.workspace import materialize
 
 FILE_BYTES = 128 << 20
@@ -103,17 +102,12 @@ class TokenFileReader:
         self.file.close()
 
 
-@cache
-def _encoder(tokenizer: str) -> TextEncoder:
-    """The encoder of a Python worker; its later tasks use what it has learned."""
-    return TextEncoder(tokenizer)
-
-
 def _frames(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """The compressed ids of every document with their size and checksum."""
 
+    @memory_returned
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, squeeze, end = _encoder(tokenizer), zstandard.ZstdCompressor(level=3), np.array([end_id], "<u4").tobytes()
+        encoder, squeeze, end = shared_encoder(tokenizer), zstandard.ZstdCompressor(level=3), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first, last in text_batches(batch["text"], 1 << 19):
                 part = batch.slice(first, last - first)

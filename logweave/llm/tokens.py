@@ -13,13 +13,15 @@ from __future__ import annotations
 
 import codecs
 import struct
-from functools import cached_property
+from functools import cache, cached_property, lru_cache
 from itertools import islice
 
 import numpy as np
 import regex
 
-REMEMBERED = 400_000
+REMEMBERED = 550_000
+# Words without a space before them are few and frequent, such as marks and line feeds.
+REMEMBERED_LOOSE = 20_000
 
 # How byte-level tokenizers split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -29,6 +31,7 @@ FAMILIAR = regex.compile("[\n\x20-\x7e\xa1-ԯ]+")
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = iter(range(0x100, 0x200))
 _WRITTEN = "".join(chr(b if b in _PRINTABLE else next(_OTHERS)) for b in range(256))
+_SPACE = _WRITTEN[0x20]
 
 
 class TextEncoder:
@@ -48,6 +51,8 @@ class TextEncoder:
             isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
             and self.tokenizer.normalizer is None
             and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.merge = self.tokenizer.model.tokenize
+        self.word = lru_cache(REMEMBERED_LOOSE)(self._word)
         self.remembered = remembered
         self.parts = _SpacedParts(self)
 
@@ -90,15 +95,26 @@ class TextEncoder:
         """The ids of a text that neither starts nor ends at white space, but for one space before it."""
         if not FAMILIAR.fullmatch(text):
             return self.whole(text)
-        return b"".join(map(self.word, WORDS.findall(text)))
+        return b"".join([self.parts[word[1:]] if word[0] == " " and word[1:].isalpha() else self.word(word)
+                         for word in WORDS.findall(text)])
 
-    def word(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         """The ids of a single word as the tokenizer splits them."""
         written, _ = codecs.charmap_decode(word.encode(), "strict", _WRITTEN)
-        ids = [token.id for token in self.tokenizer.model.tokenize(written)]
+        return self.merged(written)
+
+    def merged(self, written: str) -> bytes:
+        """The ids of a single word that is written as in the vocabulary."""
+        ids = [token.id for token in self.merge(written)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+@cache
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder of a Python worker; its later tasks use what it has learned, and only one takes up memory."""
+    return TextEncoder(path)
+
+
 class _NotSeparable(Exception):
     """A space of the text touches other white space."""
 
@@ -108,17 +124,26 @@ class _SpacedParts(dict):
 
     def __init__(self, encoder: TextEncoder, known=()):
         super().__init__(known)
-        self.encoder = encoder
+        self.encoder, self.merged = encoder, encoder.merged
         self.marks = {mark: encoder.word(mark) for mark in ".,;:!?"}
 
     def __missing__(self, part: str) -> bytes:
         # Most new parts are letters only, or such a word and one mark.
+        if part.isalpha() and part.isascii():
+            ids = self[part] = self.merged(_SPACE + part)
+            return ids
         mark = self.marks.get(part[-1:])
         word = part[:-1] if mark else part
         if word.isalpha() and (word.isascii() or FAMILIAR.fullmatch(word)):
-            ids = self[word] + mark if mark else self.encoder.word(" " + part)
+            if mark:
+                ids = self[word] + mark
+            else:
+                ids = self.encoder._word(" " + part)
         elif part and part.strip() == part:
             ids = self.encoder.part(" " + part)
+            if "\n" in part:
+                # The end of one line and the start of the next hardly ever meet again.
+                return ids
         else:
             raise _NotSeparable
         self[part] = ids

@@ -8,8 +8,8 @@ without words has none. Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def memory_returned(step: Callable) -> Callable:
+    """A step of ``mapInArrow`` that leaves no memory of its batches with the Python worker, which waits for later tasks."""
+
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_batches(column: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold about ``most_bytes`` each; a longer text is a range of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from logweave.llm.tokens import TextEncoder
+from logweave.llm.tokens import TextEncoder, shared_encoder
 
 
 @pytest.mark.parametrize("remembered", [10, 100_000])
@@ -30,3 +30,13 @@ def test_ids_equal_whole_text_encoding(remembered):
         part = texts[at:at + 50]
         expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in part]
         assert encoder.ids(part) == expected
+
+
+def test_tasks_of_a_worker_share_what_was_learned():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    shared_encoder(path).ids(["some words.\nMore of them"])
+    learned = shared_encoder(path).parts
+    # Two lines that meet at "words.\nMore" are unlikely to meet again, so only the words are remembered.
+    assert {"words", "of", "them"} <= learned.keys() and not any("\n" in part for part in learned)
