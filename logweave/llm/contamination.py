@@ -86,6 +86,7 @@ def _search(items: list, containment: float, spark):
     order = np.argsort(hashes, kind="stable")
     shared = spark.sparkContext.broadcast(([i["item_id"] for i in items], sets, hashes[order], owners[order], needed))
 
+    @words.memory_returned
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, sets, hashes, owners, needed = shared.value
         known = np.unique(hashes)

@@ -74,6 +74,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
+@words.memory_returned
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of distinct shingles, a fingerprint of their set and the buckets of each text."""
     for batch in batches:
@@ -117,6 +118,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(pairs, "candidate-pairs")
     sets = _sets_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
+    @words.memory_returned
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -183,6 +185,7 @@ def _sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return materialize(wanted.mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
 
 
+@words.memory_returned
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in words.text_batches(batch["text"]):

@@ -128,6 +128,7 @@ def _features(learned: list[str]):
 
     insults, taught, persons = hashes(INSULTS), hashes(learned), hashes(SECOND_PERSON)
 
+    @words.memory_returned
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in words.text_batches(batch["text"]):
