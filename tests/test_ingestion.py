@@ -29,6 +29,21 @@ def test_no_line_is_too_late(spark, tmp_path):
     assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "bad")).select("line_id", "reason").collect())) == [(5, "time"), (6, "endpoint")]
 
 
+def test_one_pass_gives_hits_and_quarantined_lines(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "lines")
+    parts = [[(1, _line("2026/03/20")), (2, _line("2026/02/30")), (3, "rejected")],
+             [(1, _line("2026/03/20")), (2, _line("2026/02/30")), (4, _line("2026/03/20", "no-port")), (5, _line("2026/03/20"))]]
+    for rows in parts:
+        arrived = [(i, "node-01", datetime(2026, 3, 20), text) for i, text in rows]
+        spark.createDataFrame(arrived, log_stream.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        lines = log_stream.arrived_lines(spark.readStream.schema(log_stream.LOG_SCHEMA).parquet(source))
+        log_stream.run_available(log_stream.to_files(log_stream.ingested_lines(lines), out, str(tmp_path / "progress"), by=["outcome"]))
+    found = spark.read.parquet(out).select("line_id", "outcome", "reason", "value").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, "hit", None, None), (2, "quarantined", "time", _line("2026/02/30")),
+        (4, "quarantined", "endpoint", _line("2026/03/20", "no-port")), (5, "hit", None, None)]
+
+
 def test_state_is_dealt_to_as_many_tasks_as_cores(spark, tmp_path):
     source = str(tmp_path / "source")
     spark.createDataFrame([(k, "node-01", datetime(2026, 3, 20), _line("2026/03/20")) for k in range(20)],
