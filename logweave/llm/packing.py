@@ -140,12 +140,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPAC
         open_ids = zstandard.ZstdDecompressor()
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
-                rows = []
-                for doc in batch.slice(at, 128).to_pylist():
-                    ids = memoryview(open_ids.decompress(doc["ids"]))
-                    rows += [{"doc_id": doc["doc_id"], "doc_tokens": doc["n_tokens"],
-                              "ids": bytes(ids[4 * p["start"]:4 * (p["start"] + p["length"])]), **p} for p in doc["pieces"]]
-                yield pa.RecordBatch.from_pylist(rows, schema=_PIECE_SCHEMA)
+                docs = batch.slice(at, 128)
+                pieces = pa.RecordBatch.from_struct_array(docs["pieces"].flatten())
+                doc = np.repeat(np.arange(docs.num_rows), docs["pieces"].value_lengths())
+                ids = [open_ids.decompress(i) for i in docs["ids"].to_pylist()]
+                start, length = pieces["start"], pieces["length"]
+                cut_ids = [ids[d][4 * s:4 * (s + n)] for d, s, n in zip(doc.tolist(), start.to_pylist(), length.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [docs["doc_id"].take(pa.array(doc)), start, length, pa.array(cut_ids, pa.binary()),
+                     docs["n_tokens"].take(pa.array(doc)), pieces["sequence_id"], pieces["offset"]], schema=_PIECE_SCHEMA)
 
     return tokens.join(by_row, "row").select("doc_id", "n_tokens", "ids", "pieces").mapInArrow(cut, PIECES)
 

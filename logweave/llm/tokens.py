@@ -12,6 +12,7 @@ equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import codecs
+import re
 import struct
 from functools import cache, cached_property, lru_cache
 from itertools import islice
@@ -25,8 +26,10 @@ REMEMBERED_LOOSE = 20_000
 
 # How byte-level tokenizers split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Marks that end words; several of them in a row are one word of their own.
+MARKS = ".,;:!?"
 # Latin, Greek and Cyrillic text. All versions of Unicode agree on which of these characters are letters or digits.
-FAMILIAR = regex.compile("[\n\x20-\x7e\xa1-ԯ]+")
+FAMILIAR = re.compile("[\n\x20-\x7e\xa1-ԯ]+")
 # The characters by which a byte-level vocabulary writes bytes: printable ones stand for themselves.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = iter(range(0x100, 0x200))
@@ -72,7 +75,7 @@ class TextEncoder:
         """Ids of each text as little-endian unsigned 32-bit numbers; an empty text has none."""
         if len(self.parts) > self.remembered:
             # The parts learned first are the most frequent ones.
-            kept = islice(self.parts.items(), self.remembered // 2)
+            kept = islice(self.parts.items(), self.remembered * 3 // 4)
             self.parts = _SpacedParts(self, kept)
         return [self._text(t) for t in texts]
 
@@ -125,26 +128,30 @@ class _SpacedParts(dict):
     def __init__(self, encoder: TextEncoder, known=()):
         super().__init__(known)
         self.encoder, self.merged = encoder, encoder.merged
-        self.marks = {mark: encoder.word(mark) for mark in ".,;:!?"}
+        self.most_marked = encoder.remembered // 4
 
     def __missing__(self, part: str) -> bytes:
-        # Most new parts are letters only, or such a word and one mark.
-        if part.isalpha() and part.isascii():
-            ids = self[part] = self.merged(_SPACE + part)
+        if part.isalpha():
+            if part.isascii():
+                ids = self.merged(_SPACE + part)
+            else:
+                ids = self.encoder._word(" " + part) if FAMILIAR.fullmatch(part) else self.encoder.part(" " + part)
+            self[part] = ids
             return ids
-        mark = self.marks.get(part[-1:])
-        word = part[:-1] if mark else part
+        line, end, following = part.partition("\n")
+        if end and following.isalpha() and FAMILIAR.fullmatch(following):
+            # The end of one line and the start of the next hardly ever meet again.
+            return self[line] + self.encoder.word(end) + self.encoder.word(following)
+        word = part.rstrip(MARKS)
         if word.isalpha() and (word.isascii() or FAMILIAR.fullmatch(word)):
-            if mark:
-                ids = self[word] + mark
-            else:
-                ids = self.encoder._word(" " + part)
-        elif part and part.strip() == part:
-            ids = self.encoder.part(" " + part)
-            if "\n" in part:
-                # The end of one line and the start of the next hardly ever meet again.
-                return ids
-        else:
+            ids = self[word] + self.encoder.word(part[len(word):])
+            # Words meet many marks. Only the frequent ones, which come first, are remembered with each.
+            if len(self) < self.most_marked:
+                self[part] = ids
+            return ids
+        if not part or part.strip() != part:
             raise _NotSeparable
-        self[part] = ids
+        ids = self.encoder.part(" " + part)
+        if not end:
+            self[part] = ids
         return ids

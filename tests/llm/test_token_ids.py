@@ -40,3 +40,12 @@ def test_tasks_of_a_worker_share_what_was_learned():
     learned = shared_encoder(path).parts
     # Two lines that meet at "words.\nMore" are unlikely to meet again, so only the words are remembered.
     assert {"words", "of", "them"} <= learned.keys() and not any("\n" in part for part in learned)
+
+
+def test_only_frequent_words_are_remembered_with_their_marks():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), remembered=8)
+    encoder.ids(["So early, then later words; words! words?! words."])
+    assert "early," in encoder.parts and "words" in encoder.parts
+    assert not [part for part in encoder.parts if part.startswith("words") and part != "words"]
